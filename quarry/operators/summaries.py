@@ -144,16 +144,17 @@ def _kernel(metric: str):
     It is built inside this function so that it travels to the Python workers by
     value, together with the model arrays it closes over.
     """
-    if metric not in ("variance", "mahalanobis"):
+    if metric not in ("variance", "mahalanobis", "euclidean"):
         raise ValueError(f"unknown metric {metric!r}")
-    variance_metric = metric == "variance"
 
     def distances(x, centre, var):
         diff = x[:, None, :] - centre[None, :, :]
-        if variance_metric:
+        if metric == "variance":
             q = diff / var[None, :, :]
             return np.sqrt(np.einsum("mkd,mkd->mk", q, q))
-        return np.sqrt(np.einsum("mkd,mkd->mk", diff * diff, 1.0 / var[None, :, :]))
+        if metric == "mahalanobis":
+            return np.sqrt(np.einsum("mkd,mkd->mk", diff * diff, 1.0 / var[None, :, :]))
+        return np.sqrt(np.einsum("mkd,mkd->mk", diff, diff))
 
     return distances
 
@@ -184,8 +185,17 @@ def distance_array(model: SummaryModel, vec_col: str = "features", metric: str =
 
 def nearest_struct(model: SummaryModel, vec_col: str = "features", metric: str = "variance"):
     """``struct(cluster_id int, distance double)`` of the nearest summary; ties to the smaller id."""
-    centre, var, ids = model.centroid, model.variance, model.ids.astype(np.int32)
+    return nearest_centre_struct(model.centroid, model.variance, model.ids, vec_col, metric)
+
+
+def nearest_centre_struct(centre: np.ndarray, var: np.ndarray | None, ids: np.ndarray, vec_col: str = "features", metric: str = "euclidean"):
+    """``struct(cluster_id int, distance double)`` of the nearest of fixed centres; ties to the first."""
+    centre = np.asarray(centre, dtype=np.float64)
+    var = np.ones_like(centre) if var is None else np.asarray(var, dtype=np.float64)
+    ids = np.asarray(ids).astype(np.int32)
     kernel, chunk = _kernel(metric), _CHUNK
+    x = F.col(vec_col)
+    elements = [x[i] for i in range(centre.shape[1])]
 
     @F.pandas_udf("cluster_id int, distance double")
     def best(*cols: pd.Series) -> pd.DataFrame:
@@ -198,7 +208,7 @@ def nearest_struct(model: SummaryModel, vec_col: str = "features", metric: str =
             dist.append(d[np.arange(len(j)), j])
         return pd.DataFrame({"cluster_id": np.concatenate(idx), "distance": np.concatenate(dist)})
 
-    return best(*_element_cols(model, vec_col))
+    return best(*elements)
 
 
 def point_distances(points: DataFrame, model: SummaryModel, metric: str = "variance", id_col: str = "track_id") -> DataFrame:
