@@ -331,3 +331,17 @@ def write_rule_report(spark: SparkSession, base: str) -> DataFrame:
     path = scratch_path(spark, "rule-report")
     reports.write_rule_report(spark, _selected(spark, base, DEFAULT_MIN_SUPPORT, DEFAULT_MIN_NORM_LIFT, "rows"), path, [2, 3])
     return reports.read_rule_report(spark, path)
+
+
+def approx_condition_patient_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Estimated number of distinct patients of every code, from per-code sketches."""
+    from quarry.operators.sketches import approx_distinct_per_key
+
+    return approx_distinct_per_key(_tx(spark, base), "code", "patient", "patients")
+
+
+def approx_frequent_conditions(spark: SparkSession, base: str, min_support: int = DEFAULT_MIN_SUPPORT) -> DataFrame:
+    """Codes whose estimated patient count reaches ``min_support``, in one pass."""
+    from quarry.operators.sketches import approx_frequent
+
+    return approx_frequent(_tx(spark, base), "code", "patient", min_support, "support")
