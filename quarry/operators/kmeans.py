@@ -48,8 +48,10 @@ def kmeans_fit(
         return np.zeros((0, dim))
     if k_eff == 1:
         return np.array([list(_means(points.withColumn("cluster_id", F.lit(0)), dim)[0])])
-    vec = points.select(array_to_vector("features").alias("v"))
+    # MLlib passes over its input once per iteration, so the vectors are cached for the fit.
+    vec = points.select(array_to_vector("features").alias("v")).persist()
     model = KMeans(k=k_eff, seed=seed, maxIter=max_iter, featuresCol="v", solver="row").fit(vec)
+    vec.unpersist()
     centres = np.array([np.asarray(c, dtype=np.float64) for c in model.clusterCenters()])
     for _ in range(refine_iter):
         means = _means(label_nearest(points, centres), dim)

@@ -96,7 +96,9 @@ kept AS (
 
 READ_CONDITION_ROWS_SQL = _sql_prefix() + "SELECT patient, code FROM tx"
 REJECTED_CONDITION_ROWS_SQL = (
-    _sql_prefix() + "SELECT start, stop, patient, encounter, code, description, reason FROM cls WHERE reason IS NOT NULL"
+    _sql_prefix()
+    + "SELECT timezone('UTC', start) AS start, timezone('UTC', stop) AS stop, patient, encounter, code, description,"
+    + " reason FROM cls WHERE reason IS NOT NULL"
 )
 PATIENT_CONDITION_BASKETS_SQL = _sql_prefix() + "SELECT patient, list_sort(list(code)) AS codes FROM items GROUP BY patient"
 FREQUENT_CONDITIONS_SQL = _sql_prefix() + "SELECT code, support FROM f1"
