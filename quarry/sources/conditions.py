@@ -40,21 +40,26 @@ def classify_rows(raw: DataFrame) -> DataFrame:
     is_header = F.lit(True)
     for col, value in HEADER_VALUES.items():
         is_header = is_header & F.coalesce(F.col(col) == F.lit(value), F.lit(False))
-    stripped = strip_space(F.col("code"))
-    parsed = F.when(is_digits(stripped), stripped.try_cast("bigint"))
-    return raw.withColumn("code_value", parsed).withColumn(
+    return raw.withColumn("code_value", parsed_code("code")).withColumn(
         "reason",
         F.when(is_header, F.lit("header")).when(F.col("code_value").isNull(), F.lit("bad_code")),
     )
 
 
+def parsed_code(col: str = "code"):
+    """The code stripped of white space and read as bigint, or null when it is not a digit string."""
+    stripped = strip_space(F.col(col))
+    return F.when(is_digits(stripped), stripped.try_cast("bigint"))
+
+
 def valid_transactions(raw: DataFrame) -> DataFrame:
-    """``(patient, code bigint)`` for every valid row; repeated rows stay."""
-    return (
-        classify_rows(raw)
-        .where(F.col("reason").isNull())
-        .select("patient", F.col("code_value").alias("code"))
-    )
+    """``(patient, code bigint)`` for every valid row; repeated rows stay.
+
+    A repeated header row has the code ``CODE``, which is not a digit string, so
+    validity needs only the code column: the scan reads ``patient`` and ``code``
+    and never the free-text columns.
+    """
+    return raw.select("patient", parsed_code("code").alias("code")).where(F.col("code").isNotNull())
 
 
 def rejected_rows(raw: DataFrame) -> DataFrame:
