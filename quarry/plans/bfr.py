@@ -110,3 +110,17 @@ def run_cluster_quality_job(spark: SparkSession, features_path: str, output_path
 def bfr_cluster_quality_job(spark: SparkSession, base: str) -> DataFrame:
     """Size, radius, diameter and densities of every BFR cluster of ``features``."""
     return run_cluster_quality_job(spark, table_path(base, "features"), scratch_path(spark, "bfr-quality"))
+
+
+def kmeans_cluster_quality(spark: SparkSession, base: str, k: int = 11, seed: int = 42) -> DataFrame:
+    """Size, radius, diameter and densities of every k-means cluster of all tracks.
+
+    The same quality measures that score Ward cuts and BFR clusters, applied to
+    plain k-means, so the three clusterings can be compared cluster by cluster.
+    """
+    vectors, dim = read_feature_vectors(spark, table_path(base, "features"))
+    vectors = vectors.persist()
+    labelled, _ = kmeans_assign(vectors, k, seed, 100, dim)
+    return Q.cluster_metrics(labelled.checkpoint(), dim).select(
+        F.col("cluster_id").cast("int"), "n_points", "radius", "diameter", "density_r", "density_d"
+    )

@@ -139,3 +139,19 @@ def test_greedy_cs_merge_in_id_order():
     merged, mapping = merge_compressed(model, 1.96, 1)
     assert mapping == {1: 0}
     assert list(merged.ids) == [0, 2] and merged.n[0] == 4.0
+
+
+def test_kmeans_cluster_quality_matches_its_labels(spark, sf0001):
+    from quarry.operators import quality as Q
+    from quarry.plans import bfr as plans
+    from quarry.sources.features import read_feature_vectors
+
+    got = {r["cluster_id"]: r for r in plans.kmeans_cluster_quality(spark, sf0001).collect()}
+    labels = plans.kmeans_track_labels(spark, sf0001)
+    vectors, dim = read_feature_vectors(spark, f"{sf0001}/features.parquet")
+    expected = {r["cluster_id"]: r for r in Q.cluster_metrics(labels.join(vectors, "track_id"), dim).collect()}
+    assert set(got) == set(expected)
+    assert sum(r["n_points"] for r in got.values()) == vectors.count()
+    for c, r in expected.items():
+        assert got[c]["n_points"] == r["n_points"]
+        assert got[c]["radius"] == pytest.approx(r["radius"], rel=1e-9)
