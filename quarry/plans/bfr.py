@@ -22,7 +22,7 @@ from quarry.plans.tables import table_path
 from quarry.session import checkpoint_root, scratch_path
 from quarry.sources.dimensions import read_genre_table
 from quarry.sources.features import read_feature_vectors
-from quarry.sources.members import member_pairs, read_member_text, write_member_lines
+from quarry.sources.members import read_member_text_pairs, write_member_lines, write_member_table
 
 
 def kmeans_track_labels(spark: SparkSession, base: str, k: int = 11, seed: int = 42) -> DataFrame:
@@ -46,7 +46,8 @@ def run_bfr_job(
     state_dir: str | None = None,
     **params,
 ) -> DataFrame:
-    """Cluster every features row with BFR; write ``member_lines`` (text) and ``summaries`` (Parquet).
+    """Cluster every features row with BFR; write ``member_lines`` (text), ``members`` (a Parquet
+    member table with bounded rows) and ``summaries`` (Parquet).
 
     The state of each finished batch is checkpointed under ``state_dir``; running
     again with the same output location resumes after the last finished batch.
@@ -55,10 +56,12 @@ def run_bfr_job(
     vectors, dim = read_feature_vectors(spark, features_path)
     bfr = BFR(spark, state_dir or default_state_dir(spark, output_path), dim, k=k, **params)
     assignment, summaries = bfr.run(vectors)
-    lines_path = f"{output_path.rstrip('/')}/member_lines"
-    write_member_lines(assignment, lines_path)
-    summaries.to_frame(spark).coalesce(1).write.mode("errorifexists").parquet(f"{output_path.rstrip('/')}/summaries")
-    return member_pairs(read_member_text(spark, lines_path)).select("track_id", "cluster_id")
+    out = output_path.rstrip("/")
+    assignment = assignment.checkpoint()
+    write_member_lines(assignment, f"{out}/member_lines")
+    write_member_table(assignment, f"{out}/members")
+    summaries.to_frame(spark).coalesce(1).write.mode("errorifexists").parquet(f"{out}/summaries")
+    return read_member_text_pairs(spark, f"{out}/member_lines").distinct().select("track_id", "cluster_id")
 
 
 def bfr_track_clustering_job(spark: SparkSession, base: str) -> DataFrame:
@@ -82,9 +85,9 @@ def run_clustering_and_profiling_job(
 ) -> DataFrame:
     """Cluster with BFR, hand the written member lines to profiling, and profile the new clusters."""
     run_bfr_job(spark, features_path, output_path, k)
-    lines = read_member_text(spark, f"{output_path.rstrip('/')}/member_lines")
+    pairs = read_member_text_pairs(spark, f"{output_path.rstrip('/')}/member_lines").distinct()
     tracks = spark.read.schema(TRACK_TAG_SCHEMA).parquet(tracks_path)
-    return T.profile_clusters(member_pairs(lines), parsed_track_tags(tracks), read_genre_table(spark, genres_path), top_n)
+    return T.profile_clusters(pairs, parsed_track_tags(tracks), read_genre_table(spark, genres_path), top_n)
 
 
 def track_clustering_and_profiling_job(spark: SparkSession, base: str) -> DataFrame:

@@ -80,3 +80,26 @@ def test_member_text_numbering_and_round_trip(spark, tmp_path):
 )
 def test_matches_sql_on_dirty_tables(spark, odd, fn, sql):
     assert_matches_sql(fn(spark, odd), sql, odd)
+
+
+def test_token_reader_equals_line_reader_across_splits(spark, tmp_path):
+    import random
+
+    from quarry.sources.members import member_rows, read_member_table, read_member_text_pairs, write_member_table
+
+    rng = random.Random(1)
+    lines = [",".join(str(rng.randint(0, 10**6)) for _ in range(rng.randint(0, 2000))) for _ in range(30)]
+    path = tmp_path / "big.txt"
+    path.write_text("\n".join(lines) + "\n")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        tokens = sorted(tuple(r) for r in read_member_text_pairs(spark, str(path)).collect())
+        whole = sorted(tuple(r) for r in member_rows(read_member_text(spark, str(path))).collect())
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert tokens == whole and len(tokens) > 10000
+    assignment = member_pairs(read_member_text(spark, str(path)))
+    write_member_table(assignment, str(tmp_path / "tbl"), 500)
+    back = member_pairs(read_member_table(spark, str(tmp_path / "tbl")))
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, assignment.collect()))
+    assert max(len(r["members"].split(",")) for r in read_member_table(spark, str(tmp_path / "tbl")).collect()) < 800
