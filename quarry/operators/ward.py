@@ -279,9 +279,8 @@ def cut_labels(spark: SparkSession, clusters: DataFrame, merges: DataFrame, ks:
     kmax = max(ks)
     top = [r.asDict() for r in merges.orderBy(F.col("merge_rank").desc()).limit(max(kmax - 1, 0)).collect()]
     if kmax == 1 or not top:
-        labels = clusters.select("rep").withColumn("_root_rep", F.lit(None))
-        singles = clusters.select(F.col("rep")).crossJoin(spark.createDataFrame([(k,) for k in ks], "k int"))
-        return singles.withColumn("cluster_id", F.lit(0))
+        every_k = F.explode(F.array(*[F.lit(int(k)) for k in ks])).alias("k")
+        return clusters.select(every_k, "rep", F.lit(0).alias("cluster_id"))
     roots_max, per_k = _cut_roots(top, n, ks)
     removed_keys = {(m["rep"], m["size"]) for m in top}
     # Parent table of every node except those of the removed top merges.

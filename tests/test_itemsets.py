@@ -164,3 +164,20 @@ def test_job_and_reports_at_default_support(spark, data_root):
     assert_matches_sql(baskets.condition_basket_mining_job(spark, base), baskets.CONDITION_BASKET_MINING_JOB_SQL, base)
     assert_matches_sql(baskets.write_itemset_report(spark, base), baskets.WRITE_ITEMSET_REPORT_SQL, base)
     assert_matches_sql(baskets.write_rule_report(spark, base), baskets.WRITE_RULE_REPORT_SQL, base)
+
+
+def test_csv_export_with_quoted_commas(spark, tmp_path):
+    from quarry.sources.conditions import read_transactions
+
+    # A made-up export: a quoted description holds a comma, and the header line repeats.
+    path = tmp_path / "conditions.csv"
+    path.write_text(
+        "START,STOP,PATIENT,ENCOUNTER,CODE,DESCRIPTION\n"
+        '2001-01-01T00:00:00Z,,p1,e1,123,"Fever, high"\n'
+        "START,STOP,PATIENT,ENCOUNTER,CODE,DESCRIPTION\n"
+        "2001-01-02T00:00:00Z,,p2,e2, 456 ,Cough\n"
+    )
+    quarantine = str(tmp_path / "quarantine")
+    rows = sorted(tuple(r) for r in read_transactions(spark, str(path), "csv", quarantine).collect())
+    assert rows == [("p1", 123), ("p2", 456)]
+    assert [r["reason"] for r in spark.read.parquet(quarantine).collect()] == ["header"]
