@@ -230,12 +230,11 @@ class BFR:
         Returns new CS summaries, their member rows, the remaining RS and the next free CS id.
         """
         k4 = self.p["over_factor"] * self.p["k"]
-        rs = rs.persist()
         if rs.limit(2).count() < 2:
             empty = self.spark.createDataFrame([], MEMBER_SCHEMA)
             return SummaryModel.empty(self.dim), empty, rs, next_cs
         labelled, _ = kmeans_assign(rs, k4, self.p["seed"], 100, self.dim)
-        labelled = labelled.persist()
+        labelled = labelled.checkpoint()
         sizes = labelled.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("size"))
         sized = labelled.join(F.broadcast(sizes), "cluster_id")
         grouped = sized.where(F.col("size") >= 2).withColumn("cluster_id", F.col("cluster_id") + F.lit(next_cs))
@@ -248,9 +247,9 @@ class BFR:
     def initialize(self, batch: DataFrame, batches_path: str | None = None) -> BFRState:
         """Seed DS, CS and RS from the first batch."""
         k = self.p["k"]
-        batch = batch.persist()
+        batch = batch.checkpoint()
         over, _ = kmeans_assign(batch, self.p["over_factor"] * k, self.p["seed"], 100, self.dim)
-        over = over.persist()
+        over = over.checkpoint()
         sizes = over.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("size"))
         sized = over.join(F.broadcast(sizes), "cluster_id")
         inliers = sized.where(F.col("size") > self.p["max_small"]).select("track_id", "features")
@@ -259,7 +258,7 @@ class BFR:
             inliers = batch.select("track_id", "features")
             outliers = batch.select("track_id", "features").limit(0)
         ds_labels, _ = kmeans_assign(inliers, k, self.p["seed"], 100, self.dim)
-        ds_labels = ds_labels.persist()
+        ds_labels = ds_labels.checkpoint()
         ds = collect_summaries(ds_labels, self.dim)
         ds_members = ds_labels.select("track_id", F.lit("DS").alias("tier"), "cluster_id")
         cs, cs_members, rs, next_cs = self.compress(outliers, 0)

@@ -109,12 +109,16 @@ def frequent_triples(items: DataFrame, freq_pairs: DataFrame, min_support: int)
 def frequent_itemsets(
     tx: DataFrame, min_support: int = 1000, max_size: int = 3, basket_col: str = "basket", item_col: str = "item"
 ) -> DataFrame:
-    """All frequent itemsets up to ``max_size`` as ``(size, items array, support)``."""
-    items = basket_items(tx, basket_col, item_col).persist()
-    ones = frequent_items(items, min_support).persist()
+    """All frequent itemsets up to ``max_size`` as ``(size, items array, support)``.
+
+    The distinct basket items and each level's result are read by the next
+    level, so they are checkpointed: written once, with their lineage cut.
+    """
+    items = basket_items(tx, basket_col, item_col).checkpoint()
+    ones = frequent_items(items, min_support).checkpoint()
     levels = [ones.select(F.lit(1).alias("size"), F.array("item").alias("items"), "support")]
     if max_size >= 2:
-        twos = frequent_pairs(items, ones, min_support).persist()
+        twos = frequent_pairs(items, ones, min_support).checkpoint()
         levels.append(twos.select(F.lit(2).alias("size"), F.array("item_a", "item_b").alias("items"), "support"))
         if max_size >= 3:
             threes = frequent_triples(items, twos, min_support)

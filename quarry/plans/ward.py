@@ -93,7 +93,6 @@ def approx_ward_sweep(
     computed on the tracks themselves.
     """
     vectors, dim = read_feature_vectors(spark, table_path(base, "features"))
-    vectors = vectors.persist()
     labelled, _ = kmeans_assign(vectors, micro_clusters, seed, 100, dim)
     labelled = labelled.checkpoint()
     micro = W.weighted_clusters(labelled, dim).checkpoint()
