@@ -38,7 +38,10 @@ def label_nearest(points: DataFrame, centres: np.ndarray, ids: np.ndarray | None
 def kmeans_fit(
     points: DataFrame, k: int, seed: int = 42, max_iter: int = 100, dim: int | None = None, refine_iter: int = 50
 ) -> np.ndarray:
-    """Centres of a converged k-means over ``points(features)``; at most ``min(k, distinct)`` of them."""
+    """Centres of a converged k-means over ``points(features)``; at most ``min(k, distinct)`` of them.
+
+    Only centres that own at least one point at the fixed point are returned.
+    """
     if dim is None:
         first = points.select(F.size("features")).first()
         dim = 0 if first is None else int(first[0])
@@ -53,13 +56,15 @@ def kmeans_fit(
     model = KMeans(k=k_eff, seed=seed, maxIter=max_iter, featuresCol="v", solver="row").fit(vec)
     vec.unpersist()
     centres = np.array([np.asarray(c, dtype=np.float64) for c in model.clusterCenters()])
+    used = list(range(len(centres)))
     for _ in range(refine_iter):
         means = _means(label_nearest(points, centres), dim)
+        used = sorted(means)
         new = np.array([means.get(j, centres[j]) for j in range(len(centres))])
         if np.array_equal(new, centres):
             break
         centres = new
-    return centres
+    return centres[used]
 
 
 def kmeans_assign(
@@ -69,9 +74,4 @@ def kmeans_assign(
     centres = kmeans_fit(points, k, seed, max_iter, dim)
     if len(centres) == 0:
         return points.withColumn("cluster_id", F.lit(None).cast("int")).limit(0), centres
-    labelled = label_nearest(points, centres)
-    used = sorted(int(r[0]) for r in labelled.select("cluster_id").distinct().collect())
-    if used != list(range(len(centres))):
-        centres = centres[used]
-        labelled = label_nearest(points, centres)
-    return labelled, centres
+    return label_nearest(points, centres), centres
