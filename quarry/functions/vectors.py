@@ -11,7 +11,6 @@ arithmetic on the array elements, which stays inside whole-stage codegen.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

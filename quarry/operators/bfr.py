@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from quarry.functions.sizing import broadcast_if_small
-from quarry.functions.vectors import VARIANCE_FLOOR, dim_aggs
+from quarry.functions.vectors import VARIANCE_FLOOR
 from quarry.operators.batches import split_batches
 from quarry.operators.kmeans import kmeans_assign
 from quarry.operators.summaries import SummaryModel, distance_limit, nearest, summarize

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from quarry.functions.idlists import parse_int_list, parse_member_ids
 from quarry.operators import profile as T
