@@ -36,7 +36,7 @@ from quarry.functions.sizing import broadcast_if_small
 from quarry.functions.vectors import VARIANCE_FLOOR
 from quarry.operators.batches import split_batches
 from quarry.operators.kmeans import kmeans_assign
-from quarry.operators.summaries import SummaryModel, distance_limit, nearest, summarize
+from quarry.operators.summaries import SummaryModel, distance_limit, nearest, split_by_cluster_size, summarize
 
 MEMBER_SCHEMA = "track_id bigint, tier string, cluster_id int"
 DEFAULTS = dict(k=11, alpha=1.96, batch_size=8000, seed=42, over_factor=4, max_small=3, metric="variance")
@@ -234,13 +234,11 @@ class BFR:
             empty = self.spark.createDataFrame([], MEMBER_SCHEMA)
             return SummaryModel.empty(self.dim), empty, rs, next_cs
         labelled, _ = kmeans_assign(rs, k4, self.p["seed"], 100, self.dim)
-        labelled = labelled.checkpoint()
-        sizes = labelled.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("size"))
-        sized = labelled.join(F.broadcast(sizes), "cluster_id")
-        grouped = sized.where(F.col("size") >= 2).withColumn("cluster_id", F.col("cluster_id") + F.lit(next_cs))
+        sized = split_by_cluster_size(labelled.checkpoint(), 1)
+        grouped = sized.where(~F.col("small")).withColumn("cluster_id", F.col("cluster_id") + F.lit(next_cs))
         model = collect_summaries(grouped, self.dim)
         members = grouped.select("track_id", F.lit("CS").alias("tier"), "cluster_id")
-        remaining = sized.where(F.col("size") < 2).select("track_id", "features")
+        remaining = sized.where(F.col("small")).select("track_id", "features")
         top = int(model.ids.max()) + 1 if len(model) else next_cs
         return model, members, remaining, max(top, next_cs)
 
@@ -249,11 +247,9 @@ class BFR:
         k = self.p["k"]
         batch = batch.checkpoint()
         over, _ = kmeans_assign(batch, self.p["over_factor"] * k, self.p["seed"], 100, self.dim)
-        over = over.checkpoint()
-        sizes = over.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("size"))
-        sized = over.join(F.broadcast(sizes), "cluster_id")
-        inliers = sized.where(F.col("size") > self.p["max_small"]).select("track_id", "features")
-        outliers = sized.where(F.col("size") <= self.p["max_small"]).select("track_id", "features")
+        sized = split_by_cluster_size(over.checkpoint(), self.p["max_small"])
+        inliers = sized.where(~F.col("small")).select("track_id", "features")
+        outliers = sized.where(F.col("small")).select("track_id", "features")
         if inliers.count() < k:
             inliers = batch.select("track_id", "features")
             outliers = batch.select("track_id", "features").limit(0)

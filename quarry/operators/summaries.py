@@ -19,6 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.functions.sizing import broadcast_if_small
 from quarry.functions.vectors import VARIANCE_FLOOR, add_vectors, dim_aggs
 
 DEFAULT_MAX_SUMMARIES = 5_000
@@ -70,6 +71,16 @@ def relabel_members(members: DataFrame, mapping: DataFrame) -> DataFrame:
     )
 
 
+def split_by_cluster_size(assigned: DataFrame, max_small: int = 3) -> DataFrame:
+    """Add ``cluster_size`` and ``small = cluster_size <= max_small`` to each member row.
+
+    The sizes are one row per cluster, joined back by broadcast behind a size check,
+    so a cluster holding most of the rows is never gathered in one task.
+    """
+    sizes, _ = broadcast_if_small(assigned.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size")))
+    return assigned.join(sizes, "cluster_id").withColumn("small", F.col("cluster_size") <= F.lit(int(max_small)))
+
+
 def with_centroid_variance(summaries: DataFrame) -> DataFrame:
     """Add ``centroid = sum / n`` and ``variance = max(sumsq / n - centroid^2, 1e-10)``."""
     n = F.col("n").cast("double")
@@ -265,6 +276,7 @@ __all__ = [
     "absorb_points",
     "merge_summaries",
     "relabel_members",
+    "split_by_cluster_size",
     "with_centroid_variance",
     "SummaryModel",
     "collect_model",

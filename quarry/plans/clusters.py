@@ -12,9 +12,9 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.functions.sizing import broadcast_if_small
 from quarry.operators import quality as Q
 from quarry.operators import summaries as S
+from quarry.operators.summaries import split_by_cluster_size
 from quarry.operators.batches import sample_points, split_batches
 from quarry.plans.tables import table_path
 from quarry.sources.features import read_feature_vectors, read_mean_features, restrict_to
@@ -254,12 +254,6 @@ def mahalanobis_outlier_tracks(spark: SparkSession, base: str, alpha: float = AL
     )
 
 
-def split_by_cluster_size(assigned: DataFrame, max_small: int = 3) -> DataFrame:
-    """Add ``cluster_size`` and ``small = cluster_size <= max_small`` to each member row."""
-    sizes, _ = broadcast_if_small(assigned.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size")))
-    return assigned.join(sizes, "cluster_id").withColumn("small", F.col("cluster_size") <= F.lit(int(max_small)))
-
-
 def small_cluster_split(spark: SparkSession, base: str, max_small: int = 3) -> DataFrame:
     """Member rows flagged by whether their cluster has at most ``max_small`` members."""
     assigned, _ = assigned_points(spark, base)
