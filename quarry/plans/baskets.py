@@ -168,9 +168,10 @@ def _rule_probabilities(tx: DataFrame, basis: str = "rows") -> DataFrame:
     return R.item_probabilities(tx, basis, "patient", "code")
 
 
-def read_condition_rows(spark: SparkSession, base: str) -> DataFrame:
-    """Valid ``(patient, code)`` transactions."""
-    return _tx(spark, base)
+def read_condition_rows(spark: SparkSession, base: str, quarantine_path: str | None = None) -> DataFrame:
+    """Valid ``(patient, code)`` transactions; the rejected rows are written to a quarantine table first."""
+    quarantine = quarantine_path or scratch_path(spark, "condition-quarantine")
+    return read_transactions(spark, table_path(base, "conditions"), "parquet", quarantine)
 
 
 def rejected_condition_rows(spark: SparkSession, base: str) -> DataFrame:

@@ -181,3 +181,12 @@ def test_csv_export_with_quoted_commas(spark, tmp_path):
     rows = sorted(tuple(r) for r in read_transactions(spark, str(path), "csv", quarantine).collect())
     assert rows == [("p1", 123), ("p2", 456)]
     assert [r["reason"] for r in spark.read.parquet(quarantine).collect()] == ["header"]
+
+
+def test_reader_query_writes_its_quarantine(spark, odd, tmp_path):
+    q = str(tmp_path / "q")
+    valid = baskets.read_condition_rows(spark, odd, quarantine_path=q).count()
+    rejected = spark.read.parquet(q)
+    total = spark.read.parquet(f"{odd}/conditions.parquet").count()
+    assert valid + rejected.count() == total
+    assert set(r["reason"] for r in rejected.select("reason").distinct().collect()) == {"header", "bad_code"}
