@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators import itemsets as I
 from quarry.operators import rules as R
+from quarry.operators.sketches import approx_distinct_per_key, approx_frequent
 from quarry.plans.tables import table_path
 from quarry.session import scratch_path
 from quarry.sources import reports
@@ -338,13 +339,9 @@ def write_rule_report(spark: SparkSession, base: str) -> DataFrame:
 
 def approx_condition_patient_counts(spark: SparkSession, base: str) -> DataFrame:
     """Estimated number of distinct patients of every code, from per-code sketches."""
-    from quarry.operators.sketches import approx_distinct_per_key
-
     return approx_distinct_per_key(_tx(spark, base), "code", "patient", "patients")
 
 
 def approx_frequent_conditions(spark: SparkSession, base: str, min_support: int = DEFAULT_MIN_SUPPORT) -> DataFrame:
     """Codes whose estimated patient count reaches ``min_support``, in one pass."""
-    from quarry.operators.sketches import approx_frequent
-
     return approx_frequent(_tx(spark, base), "code", "patient", min_support, "support")
