@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.session import checkpointed
+
 
 def top_n_per_group(
     df: DataFrame,
@@ -38,11 +40,10 @@ def global_rank(df: DataFrame, order_cols: Sequence[Column], rank_col: str = "ra
     id and row count (one small row per partition) give its offset. With
     ``group_col`` (which must lead the order) numbering restarts in each group.
     """
-    sorted_df = (
+    sorted_df = checkpointed(
         df.orderBy(*order_cols)
         .withColumn("_rid", F.monotonically_increasing_id())
         .withColumn("_pid", F.spark_partition_id())
-        .checkpoint()
     )
     parts = sorted_df.groupBy("_pid").agg(F.min("_rid").alias("_first"), F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)

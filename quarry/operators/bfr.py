@@ -37,6 +37,7 @@ from quarry.functions.vectors import VARIANCE_FLOOR
 from quarry.operators.batches import split_batches
 from quarry.operators.kmeans import kmeans_assign
 from quarry.operators.summaries import SummaryModel, distance_limit, nearest, split_by_cluster_size, summarize
+from quarry.session import checkpointed
 
 MEMBER_SCHEMA = "track_id bigint, tier string, cluster_id int"
 DEFAULTS = dict(k=11, alpha=1.96, batch_size=8000, seed=42, over_factor=4, max_small=3, metric="variance")
@@ -234,7 +235,7 @@ class BFR:
             empty = self.spark.createDataFrame([], MEMBER_SCHEMA)
             return SummaryModel.empty(self.dim), empty, rs, next_cs
         labelled, _ = kmeans_assign(rs, k4, self.p["seed"], 100, self.dim)
-        sized = split_by_cluster_size(labelled.checkpoint(), 1)
+        sized = split_by_cluster_size(checkpointed(labelled), 1)
         grouped = sized.where(~F.col("small")).withColumn("cluster_id", F.col("cluster_id") + F.lit(next_cs))
         model = collect_summaries(grouped, self.dim)
         members = grouped.select("track_id", F.lit("CS").alias("tier"), "cluster_id")
@@ -245,16 +246,16 @@ class BFR:
     def initialize(self, batch: DataFrame, batches_path: str | None = None) -> BFRState:
         """Seed DS, CS and RS from the first batch."""
         k = self.p["k"]
-        batch = batch.checkpoint()
+        batch = checkpointed(batch)
         over, _ = kmeans_assign(batch, self.p["over_factor"] * k, self.p["seed"], 100, self.dim)
-        sized = split_by_cluster_size(over.checkpoint(), self.p["max_small"])
+        sized = split_by_cluster_size(checkpointed(over), self.p["max_small"])
         inliers = sized.where(~F.col("small")).select("track_id", "features")
         outliers = sized.where(F.col("small")).select("track_id", "features")
         if inliers.count() < k:
             inliers = batch.select("track_id", "features")
             outliers = batch.select("track_id", "features").limit(0)
         ds_labels, _ = kmeans_assign(inliers, k, self.p["seed"], 100, self.dim)
-        ds_labels = ds_labels.checkpoint()
+        ds_labels = checkpointed(ds_labels)
         ds = collect_summaries(ds_labels, self.dim)
         ds_members = ds_labels.select("track_id", F.lit("DS").alias("tier"), "cluster_id")
         cs, cs_members, rs, next_cs = self.compress(outliers, 0)

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.ranking import top_n_per_group
 from quarry.functions.sizing import broadcast_if_small
+from quarry.session import checkpointed
 
 
 def basket_items(tx: DataFrame, basket_col: str = "basket", item_col: str = "item") -> DataFrame:
@@ -114,11 +115,11 @@ def frequent_itemsets(
     The distinct basket items and each level's result are read by the next
     level, so they are checkpointed: written once, with their lineage cut.
     """
-    items = basket_items(tx, basket_col, item_col).checkpoint()
-    ones = frequent_items(items, min_support).checkpoint()
+    items = checkpointed(basket_items(tx, basket_col, item_col))
+    ones = checkpointed(frequent_items(items, min_support))
     levels = [ones.select(F.lit(1).alias("size"), F.array("item").alias("items"), "support")]
     if max_size >= 2:
-        twos = frequent_pairs(items, ones, min_support).checkpoint()
+        twos = checkpointed(frequent_pairs(items, ones, min_support))
         levels.append(twos.select(F.lit(2).alias("size"), F.array("item_a", "item_b").alias("items"), "support"))
         if max_size >= 3:
             threes = frequent_triples(items, twos, min_support)

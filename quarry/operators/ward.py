@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.ranking import global_rank
 from quarry.functions.vectors import dim_aggs
-from quarry.session import scratch_path
+from quarry.session import checkpointed, scratch_path
 
 LIVE_SCHEMA = "rep bigint, size bigint, centroid array<double>"
 MERGE_SCHEMA = (
@@ -197,14 +197,14 @@ def ward_tree(
     """
     work = work_dir or scratch_path(spark, "ward")
     merges_path = f"{work}/merges"
-    live = clusters.select("rep", "size", "centroid").checkpoint()
+    live = checkpointed(clusters.select("rep", "size", "centroid"))
     n_live = live.count()
     rounds = 0
     while n_live > driver_bound:
         nn = nearest_neighbours(live, n_live, block_rows)
-        merges, live_next = _merge_round(live, nn.checkpoint())
+        merges, live_next = _merge_round(live, checkpointed(nn))
         merges.write.mode("append").parquet(merges_path)
-        live = live_next.checkpoint()
+        live = checkpointed(live_next)
         n_live = live.count()
         rounds += 1
     rows = live.collect()
@@ -298,21 +298,26 @@ def cut_labels(spark: SparkSession, clusters: DataFrame, merges: DataFrame, ks:
     )
     # Drop the nodes of removed merges: their ancestors are removed merges too.
     removed_df = spark.createDataFrame([(int(a), int(b)) for a, b in removed_keys], "x_rep bigint, x_size bigint")
-    jump = parent.join(
-        F.broadcast(removed_df), (F.col("c_rep") == F.col("x_rep")) & (F.col("c_size") == F.col("x_size")), "left_anti"
-    ).checkpoint()
-    done_expr = None
+    jump = checkpointed(
+        parent.join(
+            F.broadcast(removed_df), (F.col("c_rep") == F.col("x_rep")) & (F.col("c_size") == F.col("x_size")), "left_anti"
+        )
+    )
     for _ in range(64):
-        nxt = jump.alias("j").join(
-            jump.alias("p"),
-            (F.col("j.a_rep") == F.col("p.c_rep")) & (F.col("j.a_size") == F.col("p.c_size")),
-            "left",
-        ).select(
-            F.col("j.c_rep").alias("c_rep"),
-            F.col("j.c_size").alias("c_size"),
-            F.coalesce(F.col("p.a_rep"), F.col("j.a_rep")).alias("a_rep"),
-            F.coalesce(F.col("p.a_size"), F.col("j.a_size")).alias("a_size"),
-        ).checkpoint()
+        nxt = checkpointed(
+            jump.alias("j")
+            .join(
+                jump.alias("p"),
+                (F.col("j.a_rep") == F.col("p.c_rep")) & (F.col("j.a_size") == F.col("p.c_size")),
+                "left",
+            )
+            .select(
+                F.col("j.c_rep").alias("c_rep"),
+                F.col("j.c_size").alias("c_size"),
+                F.coalesce(F.col("p.a_rep"), F.col("j.a_rep")).alias("a_rep"),
+                F.coalesce(F.col("p.a_size"), F.col("j.a_size")).alias("a_size"),
+            )
+        )
         changed = nxt.alias("n").join(jump.alias("o"), ["c_rep", "c_size"]).where(
             (F.col("n.a_rep") != F.col("o.a_rep")) | (F.col("n.a_size") != F.col("o.a_size"))
         ).limit(1).count()

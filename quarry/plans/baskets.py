@@ -14,7 +14,7 @@ from quarry.operators import itemsets as I
 from quarry.operators import rules as R
 from quarry.operators.sketches import approx_distinct_per_key, approx_frequent
 from quarry.plans.tables import table_path
-from quarry.session import scratch_path
+from quarry.session import checkpointed, scratch_path
 from quarry.sources import reports
 from quarry.sources.conditions import read_condition_table, read_transactions, rejected_rows, valid_transactions
 
@@ -195,15 +195,15 @@ def frequent_conditions(spark: SparkSession, base: str, min_support: int = DEFAU
 
 def frequent_condition_pairs(spark: SparkSession, base: str, min_support: int = DEFAULT_MIN_SUPPORT) -> DataFrame:
     """Code pairs in at least ``min_support`` baskets."""
-    items = I.basket_items(_tx(spark, base), "patient", "code").checkpoint()
+    items = checkpointed(I.basket_items(_tx(spark, base), "patient", "code"))
     pairs = I.frequent_pairs(items, I.frequent_items(items, min_support), min_support)
     return pairs.select(F.col("item_a").alias("code_a"), F.col("item_b").alias("code_b"), "support")
 
 
 def frequent_condition_triples(spark: SparkSession, base: str, min_support: int = DEFAULT_MIN_SUPPORT) -> DataFrame:
     """Code triples in at least ``min_support`` baskets."""
-    items = I.basket_items(_tx(spark, base), "patient", "code").checkpoint()
-    pairs = I.frequent_pairs(items, I.frequent_items(items, min_support), min_support).checkpoint()
+    items = checkpointed(I.basket_items(_tx(spark, base), "patient", "code"))
+    pairs = checkpointed(I.frequent_pairs(items, I.frequent_items(items, min_support), min_support))
     triples = I.frequent_triples(items, pairs, min_support)
     return triples.select(
         F.col("item_a").alias("code_a"), F.col("item_b").alias("code_b"), F.col("item_c").alias("code_c"), "support"
@@ -241,7 +241,7 @@ def condition_basket_probabilities(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _candidates(spark: SparkSession, base: str, min_support: int) -> tuple[DataFrame, DataFrame]:
-    tx = _tx(spark, base).checkpoint()
+    tx = checkpointed(_tx(spark, base))
     return tx, R.candidate_rules(_itemsets(tx, min_support))
 
 
@@ -304,10 +304,10 @@ def run_condition_basket_mining_job(
     Returns the kept rules.
     """
     quarantine = quarantine_path or rule_report_path.rstrip("/") + "-quarantine"
-    tx = read_transactions(spark, input_path, fmt, quarantine).checkpoint()
-    sets = _itemsets(tx, min_support).checkpoint()
+    tx = checkpointed(read_transactions(spark, input_path, fmt, quarantine))
+    sets = checkpointed(_itemsets(tx, min_support))
     reports.write_itemset_report(spark, I.top_itemsets(sets, top_n), itemset_report_path, top_n, [1, 2, 3])
-    rules = R.association_rules(sets, _rule_probabilities(tx, "rows"), min_norm_lift).checkpoint()
+    rules = checkpointed(R.association_rules(sets, _rule_probabilities(tx, "rows"), min_norm_lift))
     reports.write_rule_report(spark, rules, rule_report_path, [2, 3])
     return rules.select("size", "antecedent", "consequent", "support", "confidence", "interest", "lift", "norm_lift")
 

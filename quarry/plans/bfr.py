@@ -19,7 +19,7 @@ from quarry.operators.bfr import BFR, DEFAULTS
 from quarry.operators.kmeans import kmeans_assign
 from quarry.plans.profiles import TRACK_TAG_SCHEMA, parsed_track_tags
 from quarry.plans.tables import table_path
-from quarry.session import checkpoint_root, scratch_path
+from quarry.session import checkpoint_root, checkpointed, scratch_path
 from quarry.sources.dimensions import read_genre_table
 from quarry.sources.features import read_feature_vectors
 from quarry.sources.members import read_member_text_pairs, write_member_lines, write_member_table
@@ -57,7 +57,7 @@ def run_bfr_job(
     bfr = BFR(spark, state_dir or default_state_dir(spark, output_path), dim, k=k, **params)
     assignment, summaries = bfr.run(vectors)
     out = output_path.rstrip("/")
-    assignment = assignment.checkpoint()
+    assignment = checkpointed(assignment)
     write_member_lines(assignment, f"{out}/member_lines")
     write_member_table(assignment, f"{out}/members")
     summaries.to_frame(spark).coalesce(1).write.mode("errorifexists").parquet(f"{out}/summaries")
@@ -123,6 +123,6 @@ def kmeans_cluster_quality(spark: SparkSession, base: str, k: int = 11, seed: in
     """
     vectors, dim = read_feature_vectors(spark, table_path(base, "features"))
     labelled, _ = kmeans_assign(vectors, k, seed, 100, dim)
-    return Q.cluster_metrics(labelled.checkpoint(), dim).select(
+    return Q.cluster_metrics(checkpointed(labelled), dim).select(
         F.col("cluster_id").cast("int"), "n_points", "radius", "diameter", "density_r", "density_d"
     )

@@ -16,15 +16,15 @@ from quarry.operators import ward as W
 from quarry.operators.kmeans import kmeans_assign
 from quarry.plans.clusters import small_subset_vectors
 from quarry.plans.tables import table_path
-from quarry.session import scratch_path
+from quarry.session import checkpointed, scratch_path
 from quarry.sources.features import read_feature_vectors, restrict_to
 
 K_RANGE = list(range(8, 17))
 
 
 def _tree(spark: SparkSession, points: DataFrame) -> tuple[DataFrame, DataFrame]:
-    clusters = W.points_as_clusters(points).checkpoint()
-    merges = W.ward_tree(spark, clusters).checkpoint()
+    clusters = checkpointed(W.points_as_clusters(points))
+    merges = checkpointed(W.ward_tree(spark, clusters))
     return clusters, merges
 
 
@@ -94,9 +94,9 @@ def approx_ward_sweep(
     """
     vectors, dim = read_feature_vectors(spark, table_path(base, "features"))
     labelled, _ = kmeans_assign(vectors, micro_clusters, seed, 100, dim)
-    labelled = labelled.checkpoint()
-    micro = W.weighted_clusters(labelled, dim).checkpoint()
-    merges = W.ward_tree(spark, micro).checkpoint()
+    labelled = checkpointed(labelled)
+    micro = checkpointed(W.weighted_clusters(labelled, dim))
+    merges = checkpointed(W.ward_tree(spark, micro))
     labels = W.cut_labels(spark, micro, merges, ks or K_RANGE)
     reps = labelled.groupBy("cluster_id").agg(F.min("track_id").alias("rep"))
     point_labels = labelled.join(F.broadcast(reps), "cluster_id").select("track_id", "features", "rep")
