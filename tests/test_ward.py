@@ -66,3 +66,35 @@ def test_equals_sequential_ward(spark, bound):
         for c in set(by_k[k].values()):
             members = [p for p, v in by_k[k].items() if v == c]
             assert len({by_k[k - 1][p] for p in members}) == 1
+
+
+def test_micro_cluster_sweep_covers_every_point(spark):
+    from pyspark.sql import functions as F
+
+    from quarry.operators import quality as Q
+    from quarry.operators.kmeans import kmeans_assign
+
+    rng = np.random.default_rng(9)
+    pts = np.vstack([rng.normal(c, 0.5, size=(40, 2)) for c in ([0, 0], [10, 0], [0, 10], [10, 10])])
+    points = spark.createDataFrame(
+        [(int(i), [float(x) for x in p]) for i, p in enumerate(pts)], "track_id long, features array<double>"
+    )
+    labelled, _ = kmeans_assign(points, 12, 42, 100, 2)
+    micro = W.weighted_clusters(labelled, 2)
+    merges = W.ward_tree(spark, micro, driver_bound=4, block_rows=4)
+    labels = W.cut_labels(spark, micro, merges, [2, 4, 6])
+    reps = labelled.groupBy("cluster_id").agg(F.min("track_id").alias("rep"))
+    assigned = (
+        labelled.join(reps, "cluster_id")
+        .select("track_id", "features", "rep")
+        .join(labels.withColumnRenamed("cluster_id", "cut"), "rep")
+        .select("k", F.col("cut").alias("cluster_id"), "track_id", "features")
+    )
+    metrics = Q.cluster_metrics(assigned, 2, ["k", "cluster_id"]).collect()
+    for k in (2, 4, 6):
+        rows = [r for r in metrics if r["k"] == k]
+        assert len(rows) == k and sum(r["n_points"] for r in rows) == len(pts)
+    # The four planted groups are the four clusters of the cut at k = 4.
+    four = {r["track_id"]: r["cluster_id"] for r in assigned.where("k = 4").collect()}
+    for g in range(4):
+        assert len({four[i] for i in range(g * 40, (g + 1) * 40)}) == 1
