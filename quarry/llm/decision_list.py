@@ -27,8 +27,8 @@ from quarry.session import checkpointed
 SPACE = r"[\x20\t-\r]+"
 SYMBOLS = r"[#*$%&|<>]"
 MARKS = r"[^\p{L}\p{N}\x20\t-\r]"
-STATISTICS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_upper", "n_marks"]
-FEATURES = ["n_words", "chars_per_word", "symbols_per_word", "dup_lines_per_word", "repeat_share", "upper_share", "marks_per_word"]
+STATISTICS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_upper", "n_marks", "n_distinct_words"]
+FEATURES = ["n_words", "chars_per_word", "symbols_per_word", "dup_lines_per_word", "repeat_share", "upper_share", "marks_per_word", "uses_per_word"]
 GROW, PRUNE = 0, 1
 
 
@@ -83,7 +83,7 @@ def with_statistics(docs: DataFrame) -> DataFrame:
     characters, ``n_symbols`` markup-like characters, ``n_dup_lines`` lines with a word
     that equal an earlier line, ``n_repeat_words`` words in a three-word window that
     occurs at least twice, ``n_upper`` capital letters, ``n_marks`` characters that are
-    neither letters, digits nor white space.
+    neither letters, digits nor white space, ``n_distinct_words`` different words.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     words = F.array_remove(F.split(text, SPACE), "")
@@ -101,6 +101,7 @@ def with_statistics(docs: DataFrame) -> DataFrame:
         _repeated_words(F.col("words")).cast("long").alias("n_repeat_words"),
         F.col("n_upper").cast("long"),
         F.col("n_marks").cast("long"),
+        F.size(F.array_distinct("words")).cast("long").alias("n_distinct_words"),
     )
 
 
@@ -115,6 +116,7 @@ def with_features(stats: DataFrame) -> DataFrame:
             "repeat_share": per_word("n_repeat_words"),
             "upper_share": F.col("n_upper") / F.greatest("word_chars", F.lit(1)),
             "marks_per_word": per_word("n_marks"),
+            "uses_per_word": F.col("n_words") / F.greatest("n_distinct_words", F.lit(1)),
         }
     )
 
@@ -175,22 +177,23 @@ def learn_rules(
     max_conditions: int = 3,
     min_precision: float = 0.9,
     min_covered: int = 3,
-    cuts_per_feature: int = 32,
+    cuts_per_label: int = 17,
 ) -> list[Rule]:
     """Rules that recognise documents with ``quality`` 0, in the order they were found.
 
     ``stats`` comes from :func:`with_statistics`, ``labels`` has ``doc_id`` and
     ``quality``; null labels are ignored and a document that is labelled twice counts
     twice. A rule must be right for ``min_precision`` of the held-back documents that
-    it covers. Without labels of both kinds there are no rules.
+    it covers. Thresholds are quantiles of the good and of the bad documents. Without
+    labels of both kinds there are no rules.
     """
     known = labels.where(F.col("quality").isNotNull()).select("doc_id", (F.col("quality") == 0).cast("int").alias("bad"))
     labelled = with_features(stats).join(known, "doc_id").select("doc_id", "bad", *[F.col(f).cast("double").alias(f) for f in FEATURES])
-    shares = [i / cuts_per_feature for i in range(1, cuts_per_feature)]
-    found = labelled.agg(*[F.percentile_approx(f, shares, 10_000).alias(f) for f in FEATURES]).first()
-    cuts = {f: sorted(set(found[f])) for f in FEATURES if found[f]}
-    if not cuts:
+    shares = [i / (cuts_per_label - 1) for i in range(cuts_per_label)]
+    found = labelled.groupBy("bad").agg(*[F.percentile_approx(f, shares, 10_000).alias(f) for f in FEATURES]).collect()
+    if len(found) < 2:
         return []
+    cuts = {f: sorted({c for row in found for c in row[f]}) for f in FEATURES}
     counts = checkpointed(_binned_counts(labelled, cuts))
     rules: list[Rule] = []
     while len(rules) < max_rules:
