@@ -8,12 +8,14 @@ sizes, by how many words can still follow, and by a parity sketch of the two set
 Only lines with a pair that passes all filters are compared word by word.
 
 The rarity of words comes from a table of fixed size that counts all words of the corpus
-by a hash; any fixed order of words gives the same matches.
+by a hash; any fixed order of words gives the same matches. Words are compared by 38 bits
+of their hashes, which errs in fewer than one of a billion comparisons of lines.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -21,52 +23,54 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.columns import text_slices
+from quarry.llm.storage import releasing_shuffles
 from quarry.llm.tiles import grouped_tables, in_tiles
 from quarry.session import checkpointed
 
 RARITY_BITS = 16
-_SPACES = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 SLOT_BITS = 18  # the bit set of candidates has 2 ** 18 words of 64 bits
-_ODD = np.random.default_rng(12).integers(0, 2**63, size=(256, 64), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+HASH_BITS = 38  # below them in a word's number stands how rare it is
+WORD_BITS = HASH_BITS + 6
+WORD_BYTES = 5  # of a word's number, least significant first: all of its hash
+_SPACES = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
+_BYTES = np.random.default_rng(12).integers(0, 2**63, size=256, dtype=np.uint64)
+_BASE = 0x9E3779B97F4A7C15
 
 
-def line_words(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """64-bit hashes of the distinct words of every line, sorted within a line.
+def _mix(x: np.ndarray) -> np.ndarray:
+    x = (x ^ x >> np.uint64(30)) * np.uint64(0xBF58476D1CE4E5B9)
+    return x ^ x >> np.uint64(29)
 
-    Returns the hashes with the number of their text and of their line in it.
-    """
+
+@lru_cache(maxsize=1)
+def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first powers of the hash's base modulo 2 ** 64, and their inverses."""
+    power = lambda base: np.cumprod(np.r_[np.uint64(1), np.full(size, base, dtype=np.uint64)], dtype=np.uint64)
+    return power(_BASE), power(pow(_BASE, -1, 2**64))
+
+
+def word_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A 64-bit hash of every word, the number of its line among the lines of all texts, and each text's first line."""
     raw = [t.encode() for t in texts]
-    data = np.frombuffer(b"\n".join([*raw, b""]), dtype=np.uint8)
-    space = _SPACES[data]
-    word_byte = np.flatnonzero(~space)
-    if not len(word_byte):
-        none = np.zeros(0, dtype=np.int64)
-        return none.astype(np.uint64), none, none
-    starts = np.flatnonzero(np.r_[True, np.diff(word_byte) > 1])
-    place = np.arange(len(word_byte)) - np.repeat(starts, np.diff(np.r_[starts, len(word_byte)]))
-    # A word's hash is the sum of random numbers drawn for each byte at each place, then mixed.
-    terms = _ODD[data[word_byte], place % 64] * (place // 64 * 2 + 1).astype(np.uint64)
-    hashes = np.add.reduceat(terms, starts)
-    hashes = (hashes ^ hashes >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9)
-    hashes ^= hashes >> np.uint64(32)
-    line = np.cumsum(data == 10)[word_byte[starts]]  # a text ends its last line
+    data = np.frombuffer(b"\n".join([b"", *raw, b""]), dtype=np.uint8)
+    borders = np.flatnonzero(np.diff(_SPACES[data])) + 1  # words start and end between a space and another byte
+    starts, ends = borders[::2], borders[1::2]
+    powers, inverses = _powers(1 << int(len(data)).bit_length())
+    sums = np.cumsum(_BYTES[data] * powers[: len(data)], dtype=np.uint64)
+    hashes = _mix((sums[ends - 1] - sums[starts - 1]) * inverses[starts])
+    breaks = np.flatnonzero(data == 10)
     firsts = np.cumsum([0, *(t.count(b"\n") + 1 for t in raw)])
-    order = np.lexsort((hashes, line))
-    hashes, line = hashes[order], line[order]
-    new = np.r_[True, (hashes[1:] != hashes[:-1]) | (line[1:] != line[:-1])]
-    hashes, line = hashes[new], line[new]
-    text = np.searchsorted(firsts, line, side="right") - 1
-    return hashes, text, line - firsts[text]
+    return hashes, np.searchsorted(breaks, starts) - 1, firsts
 
 
 def word_rarity(docs: DataFrame) -> np.ndarray:
-    """How many lines contain a word, summed over the words of each of ``2 ** RARITY_BITS`` hash values."""
+    """How often words occur in all texts, summed over the words of each of ``2 ** RARITY_BITS`` hash values."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(2**RARITY_BITS, dtype=np.int64)
         for batch in batches:
             for texts in text_slices(batch.column(0).to_pylist(), 1_000_000):
-                hashes, _, _ = line_words(texts)
+                hashes, _, _ = word_hashes(texts)
                 total += np.bincount((hashes >> np.uint64(64 - RARITY_BITS)).astype(np.int64), minlength=len(total))
         seen = np.flatnonzero(total)
         yield pa.RecordBatch.from_pydict({"slot": seen, "n": total[seen]})
@@ -82,30 +86,48 @@ def prefix_size(size: np.ndarray, similarity: float) -> np.ndarray:
     return size - np.ceil(similarity * size - 1e-9).astype(np.int64) + 1
 
 
-def _parity(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
+def _parity(words: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """A 128-bit sketch of each set, as two words: how often each of 128 hash values occurs, modulo 2.
 
     Two sets differ in at least as many words as their sketches differ in bits.
     """
-    bit = np.uint64(1) << (hashes >> np.uint64(8) & np.uint64(63))
-    high = (hashes >> np.uint64(14) & np.uint64(1)).astype(bool)
-    halves = np.stack([np.where(high, 0, bit), np.where(high, bit, 0)]).astype(np.uint64)
-    return np.bitwise_xor.reduceat(halves, starts, axis=1)
+    bit = np.uint64(1) << (words & np.uint64(63))
+    high = (words >> np.uint64(6) & np.uint64(1)).astype(bool)
+    return np.stack([np.bitwise_xor.reduceat(np.where(half, bit, np.uint64(0)), starts) for half in (~high, high)]).view(np.int64)
 
 
 class _Lines:
-    """The lines with words of some texts: their words by rarity, and what is derived from them."""
+    """The lines with words of some texts, each as the numbers of its different words, rare ones first.
+
+    A word's number is made of the magnitude of its slot in the rarity table and of its hash.
+    """
 
     def __init__(self, texts: list[str], rarity: np.ndarray):
-        words, self.text, self.line = line_words(texts)
-        self.starts = np.flatnonzero(np.r_[True, (self.text[1:] != self.text[:-1]) | (self.line[1:] != self.line[:-1])][: len(words)])
-        self.sizes = np.diff(np.r_[self.starts, len(words)])
-        number = np.repeat(np.arange(len(self.starts)), self.sizes)
-        self.words = words[np.lexsort((words, rarity[(words >> np.uint64(64 - RARITY_BITS)).astype(np.int64)], number))]
-        self.text, self.line = self.text[self.starts], self.line[self.starts]
-        mixed = (words ^ words >> np.uint64(31)) * np.uint64(0x94D049BB133111EB)
-        self.names = np.add.reduceat(mixed ^ mixed >> np.uint64(30), self.starts).view(np.int64) if len(words) else np.zeros(0, np.int64)
-        self.parity = _parity(words, self.starts).view(np.int64) if len(words) else np.zeros((2, 0), np.int64)
+        hashes, line, firsts = word_hashes(texts)
+        slot = (hashes >> np.uint64(64 - RARITY_BITS)).astype(np.int64)
+        magnitude = np.frexp(rarity.astype(float))[1].astype(np.uint64) << np.uint64(HASH_BITS)
+        words = magnitude[slot] | hashes >> np.uint64(64 - HASH_BITS)
+        if firsts[-1] < 1 << 64 - WORD_BITS:  # a line's number and a word's fit into one integer
+            both = np.sort(line.astype(np.uint64) << np.uint64(WORD_BITS) | words)
+            line, words = (both >> np.uint64(WORD_BITS)).astype(np.int64), both & np.uint64((1 << WORD_BITS) - 1)
+        else:
+            order = np.lexsort((words, line))
+            line, words = line[order], words[order]
+        new = np.r_[True, (words[1:] != words[:-1]) | (line[1:] != line[:-1])][: len(words)]
+        line, self.words = line[new], words[new]
+        self.starts = np.flatnonzero(np.r_[True, line[1:] != line[:-1]][: len(line)])
+        self.sizes = np.diff(np.r_[self.starts, len(line)])
+        self.text = np.searchsorted(firsts, line[self.starts], side="right") - 1
+        self.line = line[self.starts] - firsts[self.text]
+        self.names = np.add.reduceat(_mix(_mix(self.words)), self.starts).view(np.int64) if len(line) else np.zeros(0, np.int64)
+
+    def only(self, chosen: np.ndarray) -> None:
+        """Forget the other lines."""
+        sizes = self.sizes[chosen]
+        ends = np.cumsum(sizes)
+        self.words = self.words[np.repeat(self.starts[chosen] - (ends - sizes), sizes) + np.arange(int(sizes.sum()))]
+        self.starts, self.sizes = ends - sizes, sizes
+        self.text, self.line, self.names = self.text[chosen], self.line[chosen], self.names[chosen]
 
     def prefixes(self, similarity: float) -> pa.Array:
         """The words under which a line can meet a different one that matches it; none if no such line can exist."""
@@ -129,6 +151,8 @@ def _line_rows(docs: DataFrame, rarity, similarity: float, wanted=None) -> DataF
                 own = batch.slice(at, len(texts))
                 at += len(texts)
                 lines = _Lines(texts, rarity.value)
+                if wanted is not None:
+                    lines.only(np.flatnonzero(wanted.value[_slot(lines.names)] >> _bit(lines.names) & np.uint64(1)))
                 out = {
                     "doc_id": own.column(0).take(pa.array(lines.text)),
                     "row": own.column(1).take(pa.array(lines.text)),
@@ -138,13 +162,12 @@ def _line_rows(docs: DataFrame, rarity, similarity: float, wanted=None) -> DataF
                     "prefix": lines.prefixes(similarity),
                 }
                 if wanted is None:
-                    out |= {"p0": pa.array(lines.parity[0]), "p1": pa.array(lines.parity[1])}
-                    yield pa.RecordBatch.from_pydict(out)
-                    continue
-                raw, ends = lines.words.tobytes(), np.r_[lines.starts, len(lines.words)] * 8
-                chosen = np.flatnonzero(wanted.value[_slot(lines.names)] >> _bit(lines.names) & np.uint64(1))
-                batch_out = pa.RecordBatch.from_pydict(out).take(pa.array(chosen))
-                yield batch_out.append_column("words", pa.array([raw[ends[i] : ends[i + 1]] for i in chosen], pa.binary()))
+                    parity = _parity(lines.words, lines.starts) if len(lines.words) else np.zeros((2, 0), np.int64)
+                    yield pa.RecordBatch.from_pydict(out | {"p0": pa.array(parity[0]), "p1": pa.array(parity[1])})
+                else:
+                    raw = np.ascontiguousarray(lines.words.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :WORD_BYTES]).tobytes()
+                    ends = np.r_[lines.starts, len(lines.words)] * WORD_BYTES
+                    yield pa.RecordBatch.from_pydict(out | {"words": pa.array([raw[a:b] for a, b in zip(ends, ends[1:])], pa.binary())})
 
     extra = "p0 long, p1 long" if wanted is None else "words binary"
     keyed = docs.select("doc_id", F.xxhash64("text").alias("row"), "text")
@@ -183,7 +206,7 @@ def _meetings(lines: DataFrame, columns: list[str], rarity: np.ndarray, limit: i
     """The lines' rows once per prefix word, with all rows of a word together in a tile."""
     under = lines.select("name", "size", *columns, F.posexplode("prefix").alias("place", "word"))
     frequent = np.flatnonzero(rarity > limit)  # only words of these hash values can have more than ``limit`` lines
-    slots = F.shiftrightunsigned("word", 64 - RARITY_BITS)
+    slots = F.shiftrightunsigned("word", HASH_BITS - RARITY_BITS).bitwiseAND(F.lit((1 << RARITY_BITS) - 1))
     return in_tiles(under, "word", "name", limit, slots.isin([int(s) for s in frequent]) if len(frequent) < 2000 else F.lit(True))
 
 
@@ -195,10 +218,11 @@ def _candidates(lines: DataFrame, rarity: np.ndarray, similarity: float, limit:
             name, size, place, p0, p1, tile = (t[c].to_numpy() for c in ("name", "size", "place", "p0", "p1", "tile"))
             hit = np.zeros(len(name), dtype=bool)
             for a, b in _neighbours(tile):
-                both = size[a] + size[b]
-                least = np.ceil(similarity / (1 + similarity) * both - 1e-9)
-                apart = np.bitwise_count(p0[a] ^ p0[b]).astype(np.int64) + np.bitwise_count(p1[a] ^ p1[b])
-                can = (np.minimum(size[a] - place[a], size[b] - place[b]) + np.minimum(place[a], place[b]) >= least) & (both - apart >= 2 * least) & (name[a] != name[b])
+                apart = np.bitwise_count(p0[a] ^ p0[b]) + np.bitwise_count(p1[a] ^ p1[b])
+                near = np.flatnonzero(apart <= (1 - similarity) / (1 + similarity) * (size[a] + size[b]) + 1e-9)
+                a, b = a[near], b[near]
+                least = np.ceil(similarity / (1 + similarity) * (size[a] + size[b]) - 1e-9)
+                can = (np.minimum(size[a] - place[a], size[b] - place[b]) + np.minimum(place[a], place[b]) >= least) & (name[a] != name[b])
                 hit[a[can]] = hit[b[can]] = True
             yield pa.RecordBatch.from_pydict({"name": np.unique(name[hit])})
 
@@ -216,7 +240,7 @@ def _later_matches(lines: DataFrame, rarity: np.ndarray, similarity: float, limi
             for r in rows:
                 if r["tile"] != tile:
                     tile, group = r["tile"], []
-                words = frozenset(np.frombuffer(r["words"], dtype=np.uint64).tolist())
+                words = frozenset(np.frombuffer(r["words"], dtype=f"V{WORD_BYTES}").tolist())
                 for earlier in group:
                     shared = (1 + similarity) * len(words & earlier) + 1e-9
                     if shared >= similarity * (len(words) + len(earlier)) and words != earlier:
@@ -239,11 +263,12 @@ def surviving_lines(docs: DataFrame, similarity: float = 0.8, limit: int = 20_00
     shared = context.broadcast(rarity)
     first = F.min(F.struct("doc_id", "row", "line")).alias("first")
     per_set = lambda rows, *more: rows.groupBy("name").agg(first, *[F.any_value(c).alias(c) for c in ("size", "prefix", *more)])
-    lines = checkpointed(per_set(_line_rows(docs, shared, similarity), "p0", "p1"))
-    candidates = checkpointed(_candidates(lines, rarity, similarity, limit))
-    wanted = context.broadcast(_bit_set(candidates))
-    again = checkpointed(per_set(_line_rows(docs, shared, similarity, wanted), "words"))
-    later = checkpointed(_later_matches(again, rarity, similarity, limit))
+    with releasing_shuffles(docs.sparkSession):
+        lines = checkpointed(per_set(_line_rows(docs, shared, similarity), "p0", "p1"))
+        candidates = checkpointed(_candidates(lines, rarity, similarity, limit))
+        wanted = context.broadcast(_bit_set(candidates))
+        again = checkpointed(per_set(_line_rows(docs, shared, similarity, wanted), "words"))
+        later = checkpointed(_later_matches(again, rarity, similarity, limit))
     return lines.select("name", "first").join(later, "name", "left_anti").select("first.*")
 
 

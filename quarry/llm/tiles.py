@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 
 def in_tiles(df: DataFrame, key: str, item: str, limit: int = 20_000, may_be_large: Column | None = None) -> DataFrame:
-    """``df`` with a column ``tile``, arranged so that the rows of a tile lie together in one task.
+    """``df`` with a column ``tile`` instead of ``key``, arranged so that the rows of a tile lie together in one task.
 
     Any two rows of one ``key`` share a tile. A key of up to ``limit`` rows is one tile.
     A larger key is cut into parts by a hash of ``item`` and gets a tile for every two
@@ -28,7 +28,7 @@ def in_tiles(df: DataFrame, key: str, item: str, limit: int = 20_000, may_be_lar
     keyed = spread.withColumn("tile", F.xxhash64(key, "__tile__")).drop("__hot__", "__parts__", "__tile__")
     if may_be_large is not None:
         keyed = df.where(~may_be_large).withColumn("tile", F.xxhash64(key, F.lit(0))).union(keyed)
-    return keyed.repartition("tile").sortWithinPartitions("tile")
+    return keyed.drop(key).repartition("tile").sortWithinPartitions("tile")
 
 
 def grouped_tables(batches: Iterator[pa.RecordBatch], key: str, rows: int = 50_000) -> Iterator[pa.Table]:
