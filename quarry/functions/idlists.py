@@ -20,7 +20,7 @@ def parse_int_list(col: Column | str) -> Column:
     fractional element and an element outside the int range all give ``[]``.
     """
     c = F.col(col) if isinstance(col, str) else col
-    inner = F.regexp_extract(c, r"\[(.*)\]", 1)
+    inner = F.regexp_extract(c, r"(?s)\[(.*)\]", 1)
     values = F.transform(F.split(inner, ","), lambda x: F.trim(F.regexp_replace(x, r"[ \t\n\r]", "")).try_cast("int"))
     empty = F.array().cast("array<int>")
     well_formed = F.coalesce(c.rlike(INT_LIST_PATTERN), F.lit(False))

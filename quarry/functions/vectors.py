@@ -4,8 +4,6 @@ Vectors have a fixed dimension ``d`` known on the driver (the number of
 feature columns). Per-dimension statistics are written as ``d`` ordinary
 aggregate expressions rather than by exploding each vector into ``d`` rows, so
 an aggregation stays one row per input row with map-side partial aggregation.
-Distances to a handful of model-sized summaries are unrolled into plain
-arithmetic on the array elements, which stays inside whole-stage codegen.
 """
 
 from __future__ import annotations
@@ -33,12 +31,6 @@ def pack_vectors(df: DataFrame, id_col: str, cols: Sequence[str], out_col: str =
     return df.select(F.col(id_col), F.array(*[F.col(c).cast("double") for c in cols]).alias(out_col))
 
 
-def vector_dim(df: DataFrame, col: str = "features") -> int:
-    """Dimension of the vectors in ``col``, read from one row (0 for an empty table)."""
-    row = df.select(F.size(col)).first()
-    return 0 if row is None else int(row[0])
-
-
 def tree_sum(terms: Sequence[Column]) -> Column:
     """Sum of columns as a balanced tree, keeping expression depth logarithmic."""
     terms = list(terms)
@@ -55,37 +47,6 @@ def dim_aggs(col: str, dim: int, fn) -> Column:
     return F.array(*[fn(v[i]) for i in range(dim)])
 
 
-def scaled_sq_distance(x: Column, centre: Sequence[float], scale: Sequence[float], power: int) -> Column:
-    """``sum_i ((x_i - c_i) / s_i^(1/power))^...``: see :func:`variance_distance` and :func:`mahalanobis_distance`."""
-    terms = []
-    for i, (c, s) in enumerate(zip(centre, scale)):
-        diff = x[i] - F.lit(float(c))
-        if power == 2:
-            terms.append((diff / F.lit(float(s))) * (diff / F.lit(float(s))))
-        else:
-            terms.append(diff * diff / F.lit(float(s)))
-    return tree_sum(terms)
-
-
-def variance_distance(x: Column, centre: Sequence[float], var: Sequence[float]) -> Column:
-    """``sqrt(sum(((x - c) / v)^2))``: each difference is divided by the variance itself."""
-    return F.sqrt(scaled_sq_distance(x, centre, var, 2))
-
-
-def mahalanobis_distance(x: Column, centre: Sequence[float], var: Sequence[float]) -> Column:
-    """``sqrt(sum((x - c)^2 / v))``, the diagonal Mahalanobis distance."""
-    return F.sqrt(scaled_sq_distance(x, centre, var, 1))
-
-
-def euclidean_sq(x: Column, centre: Sequence[float]) -> Column:
-    """Squared Euclidean distance of ``x`` to a fixed centre."""
-    terms = []
-    for i, c in enumerate(centre):
-        diff = x[i] - F.lit(float(c))
-        terms.append(diff * diff)
-    return tree_sum(terms)
-
-
 def add_vectors(a: Column, b: Column) -> Column:
     """Element-wise sum of two arrays of equal length."""
     return F.zip_with(a, b, lambda p, q: p + q)

@@ -36,7 +36,7 @@ def label_nearest(points: DataFrame, centres: np.ndarray, ids: np.ndarray | None
 
 
 def kmeans_fit(
-    points: DataFrame, k: int, seed: int = 42, max_iter: int = 100, dim: int | None = None, refine_iter: int = 50
+    points: DataFrame, k: int, seed: int = 42, max_iter: int = 100, dim: int | None = None
 ) -> np.ndarray:
     """Centres of a converged k-means over ``points(features)``; at most ``min(k, distinct)`` of them.
 
@@ -57,7 +57,7 @@ def kmeans_fit(
     vec.unpersist()
     centres = np.array([np.asarray(c, dtype=np.float64) for c in model.clusterCenters()])
     used = list(range(len(centres)))
-    for _ in range(refine_iter):
+    for _ in range(max_iter - model.summary.numIter):  # both phases share the iterations
         means = _means(label_nearest(points, centres), dim)
         used = sorted(means)
         new = np.array([means.get(j, centres[j]) for j in range(len(centres))])

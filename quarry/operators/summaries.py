@@ -22,8 +22,7 @@ from pyspark.sql import functions as F
 from quarry.functions.sizing import broadcast_if_small
 from quarry.functions.vectors import VARIANCE_FLOOR, add_vectors, dim_aggs
 
-DEFAULT_MAX_SUMMARIES = 5_000
-_CHUNK = 4096
+_CELLS = 4_000_000  # of the work array that compares a chunk of points with all summaries
 SUMMARY_SCHEMA = "cluster_id int, n bigint, sum array<double>, sumsq array<double>"
 
 
@@ -129,11 +128,9 @@ class SummaryModel:
         return SummaryModel(np.zeros(0, dtype=np.int64), np.zeros(0), np.zeros((0, dim)), np.zeros((0, dim)))
 
 
-def collect_model(summaries: DataFrame, max_summaries: int = DEFAULT_MAX_SUMMARIES, dim: int | None = None) -> SummaryModel:
-    """Collect summaries ordered by id, refusing more than ``max_summaries`` rows."""
-    rows = summaries.select("cluster_id", "n", "sum", "sumsq").orderBy("cluster_id").limit(max_summaries + 1).collect()
-    if len(rows) > max_summaries:
-        raise ValueError(f"more than {max_summaries} summaries; they are no longer model-sized")
+def collect_model(summaries: DataFrame, dim: int | None = None) -> SummaryModel:
+    """Collect summaries ordered by id; one row per cluster reaches the driver."""
+    rows = summaries.select("cluster_id", "n", "sum", "sumsq").orderBy("cluster_id").collect()
     if not rows:
         return SummaryModel.empty(dim or 0)
     return SummaryModel(
@@ -182,7 +179,7 @@ def distance_array(model: SummaryModel, vec_col: str = "features", metric: str =
     broadcast, chunked so the work array stays small.
     """
     centre, var, k = model.centroid, model.variance, len(model)
-    kernel, chunk = _kernel(metric), _CHUNK
+    kernel, chunk = _kernel(metric), max(1, _CELLS // max(1, centre.size))
 
     @F.pandas_udf("array<double>")
     def dists(*cols: pd.Series) -> pd.Series:
@@ -204,7 +201,7 @@ def nearest_centre_struct(centre: np.ndarray, var: np.ndarray | None, ids: np.nd
     centre = np.asarray(centre, dtype=np.float64)
     var = np.ones_like(centre) if var is None else np.asarray(var, dtype=np.float64)
     ids = np.asarray(ids).astype(np.int32)
-    kernel, chunk = _kernel(metric), _CHUNK
+    kernel, chunk = _kernel(metric), max(1, _CELLS // max(1, centre.size))
     x = F.col(vec_col)
     elements = [x[i] for i in range(centre.shape[1])]
 

@@ -205,7 +205,9 @@ def ward_tree(
         merges, live_next = _merge_round(live, checkpointed(nn))
         merges.write.mode("append").parquet(merges_path)
         live = checkpointed(live_next)
-        n_live = live.count()
+        before, n_live = n_live, live.count()
+        if n_live >= before:
+            raise RuntimeError(f"no clusters merged in round {rounds}")
         rounds += 1
     rows = live.collect()
     if len(rows) > 1:
@@ -213,10 +215,9 @@ def ward_tree(
             np.array([r[0] for r in rows]), np.array([r[1] for r in rows]), np.array([r[2] for r in rows])
         )
         spark.createDataFrame(final, MERGE_SCHEMA).write.mode("append").parquet(merges_path)
-    try:
-        all_merges = spark.read.schema(MERGE_SCHEMA).parquet(merges_path)
-    except Exception:
+    if not rounds and len(rows) < 2:  # nothing was merged, so nothing was written
         return spark.createDataFrame([], "merge_rank int, " + MERGE_SCHEMA)
+    all_merges = spark.read.schema(MERGE_SCHEMA).parquet(merges_path)
     ranked = global_rank(all_merges, [F.col("cost"), F.col("size"), F.col("rep")], "merge_rank")
     return ranked.withColumn("merge_rank", F.col("merge_rank").cast("int"))
 

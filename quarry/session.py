@@ -29,16 +29,20 @@ def local_session(cores: str = "*", shuffle_partitions: int = 8) -> SparkSession
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this must be set to a location every executor can reach. When a
-    local session has none, a fresh folder is created and registered so that
-    local runs behave like cluster runs.
+    Without that setting, the folder given to ``setCheckpointDir`` is used. Only a
+    local session with neither gets a fresh local folder; on a cluster that would
+    scatter the files over machines, so it is an error there.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    registered = context._jsc.sc().getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or (registered.get() if registered.isDefined() else None)
     if not root:
+        if not context.master.split("[")[0] == "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="quarry-ckpt-")
         spark.conf.set("spark.checkpoint.dir", root)
-    if spark.sparkContext._jsc.sc().getCheckpointDir().isEmpty():
-        spark.sparkContext.setCheckpointDir(root)
+    if registered.isEmpty():
+        context.setCheckpointDir(root)
     return root
 
 

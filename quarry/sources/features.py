@@ -8,7 +8,7 @@ Parquet tables already carry the flattened names.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,11 +40,13 @@ def read_multiheader_csv(
     multiline: bool = False,
     sep: str = "__",
     id_col: str = "track_id",
+    types: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Read a CSV with ``levels`` header rows and the id in column 0.
 
-    Only the first few lines are read on the driver, for the names. Data columns
-    come back as double, the id as bigint; header rows, including an extra row
+    Only the first few lines are read on the driver, for the names. ``types`` maps
+    flattened names to column types, such as ``string`` for text; other columns come
+    back as double, the id as bigint. Values that do not parse are null. Header rows, including an extra row
     naming the index, are dropped because their id is not an integer.
     """
     names = _header_names(spark, path, levels, multiline, sep)
@@ -57,7 +59,7 @@ def read_multiheader_csv(
         .csv(path)
     )
     typed = body.select(
-        F.col(id_col).try_cast("bigint").alias(id_col), *[F.col(f"`{n}`").try_cast("double").alias(n) for n in names[1:]]
+        F.col(id_col).try_cast("bigint").alias(id_col), *[F.col(f"`{n}`").try_cast((types or {}).get(n, "double")).alias(n) for n in names[1:]]
     )
     return typed.where(F.col(id_col).isNotNull())
 

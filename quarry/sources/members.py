@@ -119,10 +119,10 @@ def member_line_text(assignment: DataFrame) -> DataFrame:
     )
 
 
-def write_member_lines(assignment: DataFrame, path: str) -> None:
-    """Write one ordered text file with a line of member ids per cluster, in cluster order.
+def write_member_lines(assignment: DataFrame, path: str) -> list[int]:
+    """Write one ordered text file with a line of member ids per cluster; returns the cluster id of each line.
 
-    Lines are numbered from 0 when read back, so cluster ids should run 0..k-1.
+    The text has no cluster ids: lines are numbered from 0 when read back.
     The format puts a whole cluster on one line, so a line is built in one task;
     for large hand-offs :func:`write_member_table` is the carrier.
     """
@@ -134,3 +134,4 @@ def write_member_lines(assignment: DataFrame, path: str) -> None:
         .write.mode("errorifexists")
         .text(path)
     )
+    return [r[0] for r in assignment.select("cluster_id").distinct().orderBy("cluster_id").collect()]

@@ -94,6 +94,13 @@ def test_multiheader_csv(spark, tmp_path):
     assert got == {2: [1.5, 3.0], 3: [4.5, 6.0]}
 
 
+def test_multiheader_csv_keeps_text(spark, tmp_path):
+    path = tmp_path / "tracks.csv"
+    path.write_text('set,track,track\n,subset,genres\ntrack_id,,\n2,small,"[1, 2]"\n3,,[]\n')
+    wide = read_multiheader_csv(spark, str(path), levels=2, types={"track__subset": "string", "track__genres": "string"})
+    assert sorted(tuple(r) for r in wide.collect()) == [(2, "small", "[1, 2]"), (3, None, "[]")]
+
+
 def test_multiheader_csv_quoted_newline(spark, tmp_path):
     path = tmp_path / "f.csv"
     path.write_text('g,a,b\ns,mean,mean\n1,"1.0","2.0"\n2,3.0,"4.0"\n')

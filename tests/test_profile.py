@@ -102,3 +102,18 @@ def test_token_reader_equals_line_reader_across_splits(spark, tmp_path):
     back = member_pairs(read_member_table(spark, str(tmp_path / "tbl")))
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, assignment.collect()))
     assert max(len(r["members"].split(",")) for r in read_member_table(spark, str(tmp_path / "tbl")).collect()) < 800
+
+
+def test_genre_list_with_a_line_break(spark):
+    df = spark.createDataFrame([("[1,\n 2]",)], "genres string")
+    assert df.select(parse_int_list("genres").alias("g")).first().g == [1, 2]
+
+
+def test_member_lines_keep_cluster_ids_with_a_gap(spark, tmp_path):
+    from quarry.plans.profiles import read_written_lines
+    from quarry.sources.members import write_member_lines
+
+    pairs = spark.createDataFrame([(0, 5), (2, 7), (2, 6)], "cluster_id int, track_id long")
+    path = str(tmp_path / "lines")
+    rows = read_written_lines(spark, path, write_member_lines(pairs, path)).collect()
+    assert sorted((r.cluster_id, r.members) for r in rows) == [(0, "5"), (2, "6,7")]
