@@ -24,7 +24,7 @@ def with_fields(df: DataFrame, struct: Column, fields: Sequence[str]) -> DataFra
     return wide.withColumns({f: F.col(_DERIVED)[f] for f in fields}).drop(_DERIVED)
 
 
-def text_slices(texts: Iterable[str | None], max_chars: int = 4_000_000) -> Iterator[list[str]]:
+def text_slices(texts: Iterable[str | None], max_chars: int = 1_000_000) -> Iterator[list[str]]:
     """Lists of whole texts with about ``max_chars`` characters each; null becomes the empty text."""
     out, size = [], 0
     for t in texts:

@@ -37,7 +37,7 @@ class _Index(dict):
 class PieceTable:
     """Ragged rows of integers per distinct piece; it starts afresh when it holds ``limit`` pieces."""
 
-    def __init__(self, encode: Callable[[list], tuple[np.ndarray, np.ndarray]], limit: int = 1_000_000):
+    def __init__(self, encode: Callable[[list], tuple[np.ndarray, np.ndarray]], limit: int = 400_000):
         self._encode, self._limit = encode, limit
         self._clear()
 
