@@ -95,11 +95,21 @@ def test_packed_pieces_are_whole_and_fill_sequences_without_gaps(spark, docs):
     assert pack_documents(docs.limit(0), os.path.join(VOCABULARIES, "word_bpe_49k.json")).count() == 0
 
 
+def fewest_sequences(lengths, capacity):
+    """A proven lower bound: pieces over half a sequence need one each, and smaller ones only fit into their gaps."""
+    best = 0
+    for k in range(capacity // 2 + 1):  # pieces of at least k do not fit beside those over capacity - k
+        alone = (lengths > capacity - k).sum()
+        large = lengths[(lengths > capacity / 2) & (lengths <= capacity - k)]
+        small = lengths[(lengths >= k) & (lengths <= capacity / 2)].sum()
+        best = max(best, alone + len(large) + max(0, -(-(small - (capacity * len(large) - large.sum())) // capacity)))
+    return best
+
+
 def test_two_pieces_replace_the_smallest_when_they_fill_the_gap_better():
     sequence, offset = pack(np.array([6, 3, 2, 2]), 10)  # greedy alone leaves 6 + 3 and 2 + 2
     assert len({sequence[0], sequence[2], sequence[3]}) == 1 and sequence[1] != sequence[0]
     rng = np.random.default_rng(4)
     lengths = rng.integers(1, 101, 3000)
     sequence, offset = pack(lengths, 100)
-    least = max(lengths.sum() / 100, (lengths > 50).sum())  # no two pieces of over half a sequence fit together
-    assert np.bincount(sequence, lengths).max() <= 100 and sequence.max() + 1 <= 1.01 * least + 1
+    assert np.bincount(sequence, lengths).max() <= 100 and sequence.max() + 1 <= 1.005 * fewest_sequences(lengths, 100)
