@@ -23,7 +23,7 @@ from quarry.session import checkpointed
 # Lower-cases A-Z and turns every other ASCII character but a-z and digits into a space.
 _FOLD = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or 48 <= b <= 57 or 97 <= b <= 122 else 32 for b in range(256))
 _WORD = re.compile(r"[0-9A-Za-z\u0080-\U0010FFFF]+")
-MATCH = "n_words long, spans array<array<int>>, items array<string>"
+MATCH = "n_words long, spans array<array<int>>, items array<string>, rest string"
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -151,19 +151,26 @@ class ItemAutomaton:
                 found = self.link[found]
 
 
-def match_column(text: Column, automaton) -> Column:
-    """``n_words``, hit ``spans`` (word positions) and ``items`` of a text; ``automaton`` is a broadcast variable."""
+def match_column(text: Column, automaton, earlier: Column, cut: bool = False) -> Column:
+    """``n_words``, hit ``spans`` (word positions), ``items`` and ``rest`` of a text; ``automaton`` is a broadcast variable.
+
+    With ``cut``, ``rest`` is the text without its hits and without the spans of
+    ``earlier`` searches; it is null if there are none. The search runs once per row,
+    whatever filters follow.
+    """
 
     @F.pandas_udf(MATCH)
-    def match(texts: pd.Series) -> pd.DataFrame:
+    def match(texts: pd.Series, earlier: pd.Series) -> pd.DataFrame:
         rows = []
-        for t in texts:
+        for t, before in zip(texts, earlier):
             words = words_of(t)
             hit, items = automaton.value.match(words)
-            rows.append((len(words), _spans(hit), sorted(items)))
-        return pd.DataFrame(rows, columns=["n_words", "spans", "items"])
+            spans = _spans(hit)
+            gone = [*spans, *before] if cut else []
+            rows.append((len(words), spans, sorted(items), _without(t, gone) if gone else None))
+        return pd.DataFrame(rows, columns=["n_words", "spans", "items", "rest"])
 
-    return match(text)
+    return match.asNondeterministic()(text, earlier)
 
 
 def _blocks(items: DataFrame, max_words: int) -> Iterator[list[tuple[str, list[bytes]]]]:
@@ -178,33 +185,35 @@ def _blocks(items: DataFrame, max_words: int) -> Iterator[list[tuple[str, list[b
     yield block
 
 
-def with_matches(docs: DataFrame, items: DataFrame, window: int = 10, max_words: int = 200_000) -> DataFrame:
+def with_matches(docs: DataFrame, items: DataFrame, window: int = 10, max_words: int = 200_000, rest: str | None = None) -> DataFrame:
     """``docs`` with ``n_words``, ``n_hit``, ``hit_spans`` and ``hit_items`` (replaced if they exist).
 
     ``n_hit`` counts the words of a text that are part of ``window`` words in a row of an
     item, or of a whole item that is shorter. ``hit_items`` are the sorted ids, as text,
     of the items found so. Null texts have no words, and neither have items without any.
+    ``rest`` names a further column for the text without its hits.
 
     A worker holds one automaton of at most about ``max_words`` item words. Further items
     are searched in further passes over the documents.
     """
-    found = []
+    found, spans = [], F.array().cast("array<array<int>>")
     for i, block in enumerate(_blocks(items, max_words)):
         if i:
             docs = checkpointed(docs)
         automaton = docs.sparkSession.sparkContext.broadcast(ItemAutomaton(block, window))
         found.append(f"__match{i}__")
-        docs = docs.withColumn(found[-1], match_column(F.col("text"), automaton))
-    spans = F.flatten(F.array(*[F.col(m)["spans"] for m in found]))
+        docs = docs.withColumn(found[-1], match_column(F.col("text"), automaton, spans, rest is not None))
+        spans = F.flatten(F.array(*[F.col(m)["spans"] for m in found]))
     places = F.flatten(F.transform(spans, lambda s: F.sequence(s[0], s[1] - 1)))
-    return docs.withColumns(
-        {
-            "n_words": F.col(found[0])["n_words"],
-            "n_hit": F.size(F.array_distinct(places)).cast("long"),
-            "hit_spans": spans,
-            "hit_items": F.array_sort(F.array_distinct(F.flatten(F.array(*[F.col(m)["items"] for m in found])))),
-        }
-    ).drop(*found)
+    columns = {
+        "n_words": F.col(found[0])["n_words"],
+        "n_hit": F.size(F.array_distinct(places)).cast("long"),
+        "hit_spans": spans,
+        "hit_items": F.array_sort(F.array_distinct(F.flatten(F.array(*[F.col(m)["items"] for m in found])))),
+    }
+    if rest:
+        columns[rest] = F.coalesce(F.col(found[-1])["rest"], F.col("text"))
+    return docs.withColumns(columns).drop(*found)
 
 
 def _without(text: str, spans: list) -> str:
@@ -224,12 +233,7 @@ def remove_passages(docs: DataFrame, items: DataFrame, window: int = 10, max_cov
     Documents of which more than ``max_coverage`` of the words are hits are left out.
     From the others the hit words are cut. Texts without a hit stay as they are.
     """
-
-    @F.pandas_udf("string")
-    def cut(texts: pd.Series, spans: pd.Series) -> pd.Series:
-        return pd.Series([_without(t, s) if len(s) else t for t, s in zip(texts, spans)], dtype=object)
-
     names = docs.columns
     inner = docs.select(F.struct(*names).alias("doc"), F.col("text"))
-    matched = with_matches(inner, items, window).where(F.col("n_hit") <= max_coverage * F.col("n_words"))
-    return matched.select(*[cut("text", "hit_spans").alias(c) if c == "text" else F.col("doc")[c].alias(c) for c in names])
+    matched = with_matches(inner, items, window, rest="rest").where(F.col("n_hit") <= max_coverage * F.col("n_words"))
+    return matched.select(*[F.col("rest").alias(c) if c == "text" else F.col("doc")[c].alias(c) for c in names])

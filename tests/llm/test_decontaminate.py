@@ -49,6 +49,15 @@ def test_passages_are_cut_and_covered_documents_left_out(spark):
     assert {r.doc_id: r.text for r in out.collect()} == {1: "Before this, ! After it there are many more words than in the item itself, so it stays.", 3: "clean text", 4: None}
 
 
+def test_hits_of_all_searches_are_cut(spark):
+    texts = [None, "", "a b c d, e f g h!", "x a b c y e f g z", "b c d e f", "none of them"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    items = spark.createDataFrame([(1, "a b c d"), (2, "d e f g"), (3, "c d e")], "item_id long, text string")
+    for max_words in (100, 4):  # one search for all items, and one for each
+        out = with_matches(docs, items, window=3, max_words=max_words, rest="rest").orderBy("doc_id").collect()
+        assert [r.rest for r in out] == [None, "", " h!", "x  y  z", "", "none of them"]
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a b c")], "doc_id long, text string")
     none = spark.createDataFrame([], "item_id long, text string")
