@@ -243,8 +243,13 @@ class BFR:
         top = int(model.ids.max()) + 1 if len(model) else next_cs
         return model, members, remaining, max(top, next_cs)
 
-    def initialize(self, batch: DataFrame, batches_path: str | None = None) -> BFRState:
-        """Seed DS, CS and RS from the first batch."""
+    @property
+    def seed_size(self) -> int:
+        """With this many points, the clusters that seeding starts from are more than small ones on average."""
+        return self.p["over_factor"] * self.p["k"] * (self.p["max_small"] + 1)
+
+    def initialize(self, batch: DataFrame, batches_path: str | None = None, number: int = 0) -> BFRState:
+        """Seed DS, CS and RS from the first batch, committed under its ``number``."""
         k = self.p["k"]
         batch = checkpointed(batch)
         over, _ = kmeans_assign(batch, self.p["over_factor"] * k, self.p["seed"], 100, self.dim)
@@ -259,8 +264,8 @@ class BFR:
         ds = collect_summaries(ds_labels, self.dim)
         ds_members = ds_labels.select("track_id", F.lit("DS").alias("tier"), "cluster_id")
         cs, cs_members, rs, next_cs = self.compress(outliers, 0)
-        paths = [self._write_members(ds_members.unionByName(cs_members), 0)]
-        state = BFRState(0, ds, cs, next_cs, {}, paths, self._write_rs(rs, 0), batches_path)
+        paths = [self._write_members(ds_members.unionByName(cs_members), number)]
+        state = BFRState(number, ds, cs, next_cs, {}, paths, self._write_rs(rs, number), batches_path)
         self._commit(state)
         return state
 

@@ -20,6 +20,7 @@ from quarry.operators.kmeans import kmeans_assign
 from quarry.plans.profiles import TRACK_TAG_SCHEMA, parsed_track_tags
 from quarry.plans.tables import table_path
 from quarry.session import checkpoint_root, checkpointed, scratch_path
+from quarry.sources.attempts import complete_attempt, new_attempt
 from quarry.sources.dimensions import read_genre_table
 from quarry.sources.features import read_feature_vectors
 from quarry.sources.members import read_member_text_pairs, write_member_lines, write_member_table
@@ -46,22 +47,32 @@ def run_bfr_job(
     state_dir: str | None = None,
     **params,
 ) -> DataFrame:
-    """Cluster every features row with BFR; write ``member_lines`` (text), ``members`` (a Parquet
-    member table with bounded rows) and ``summaries`` (Parquet).
+    """Cluster every features row with BFR and return the assignment ``(track_id, cluster_id)``.
 
-    The state of each finished batch is checkpointed under ``state_dir``; running
-    again with the same output location resumes after the last finished batch.
-    Returns the assignment ``(track_id, cluster_id)`` read back from the written lines.
+    The outputs lie in an attempt folder under ``output_path`` (see :func:`bfr_outputs`):
+    ``member_lines`` (text), ``members`` (a Parquet member table with bounded rows),
+    ``summaries`` and ``assignment`` (Parquet).
+
+    The state of each finished batch is checkpointed under ``state_dir``. Running again
+    with the same output location resumes after the last finished batch, writes the
+    outputs anew if a stop left them incomplete, and else returns those that are there.
     """
-    vectors, dim = read_feature_vectors(spark, features_path)
-    bfr = BFR(spark, state_dir or default_state_dir(spark, output_path), dim, k=k, **params)
-    assignment, summaries = bfr.run(vectors)
-    out = output_path.rstrip("/")
-    assignment = checkpointed(assignment)
-    write_member_lines(assignment, f"{out}/member_lines")
-    write_member_table(assignment, f"{out}/members")
-    summaries.to_frame(spark).coalesce(1).write.mode("errorifexists").parquet(f"{out}/summaries")
-    return read_member_text_pairs(spark, f"{out}/member_lines").distinct().select("track_id", "cluster_id")
+    if bfr_outputs(spark, output_path) is None:
+        vectors, dim = read_feature_vectors(spark, features_path)
+        bfr = BFR(spark, state_dir or default_state_dir(spark, output_path), dim, k=k, **params)
+        assignment, summaries = bfr.run(vectors)
+        assignment = checkpointed(assignment)
+        out = new_attempt(output_path)
+        write_member_lines(assignment, f"{out}/member_lines")
+        write_member_table(assignment, f"{out}/members")
+        summaries.to_frame(spark).coalesce(1).write.parquet(f"{out}/summaries")
+        assignment.write.parquet(f"{out}/assignment")
+    return spark.read.parquet(f"{bfr_outputs(spark, output_path)}/assignment")
+
+
+def bfr_outputs(spark: SparkSession, output_path: str) -> str | None:
+    """The folder with the complete outputs of :func:`run_bfr_job`, or None."""
+    return complete_attempt(spark, output_path, last="assignment")
 
 
 def bfr_track_clustering_job(spark: SparkSession, base: str) -> DataFrame:
@@ -85,7 +96,7 @@ def run_clustering_and_profiling_job(
 ) -> DataFrame:
     """Cluster with BFR, hand the written member lines to profiling, and profile the new clusters."""
     run_bfr_job(spark, features_path, output_path, k)
-    pairs = read_member_text_pairs(spark, f"{output_path.rstrip('/')}/member_lines").distinct()
+    pairs = read_member_text_pairs(spark, f"{bfr_outputs(spark, output_path)}/member_lines").distinct()
     tracks = spark.read.schema(TRACK_TAG_SCHEMA).parquet(tracks_path)
     return T.profile_clusters(pairs, parsed_track_tags(tracks), read_genre_table(spark, genres_path), top_n)
 
@@ -102,12 +113,10 @@ def track_clustering_and_profiling_job(spark: SparkSession, base: str) -> DataFr
 
 
 def run_cluster_quality_job(spark: SparkSession, features_path: str, output_path: str, k: int = 11) -> DataFrame:
-    """Cluster with BFR and score each cluster; the scored assignment is written too."""
+    """Cluster with BFR and score each cluster."""
     assignment = run_bfr_job(spark, features_path, output_path, k)
-    assignment.write.mode("errorifexists").parquet(f"{output_path.rstrip('/')}/assignment")
     vectors, dim = read_feature_vectors(spark, features_path)
-    assigned = spark.read.parquet(f"{output_path.rstrip('/')}/assignment").join(vectors, "track_id")
-    return Q.cluster_metrics(assigned, dim)
+    return Q.cluster_metrics(assignment.join(vectors, "track_id"), dim)
 
 
 def bfr_cluster_quality_job(spark: SparkSession, base: str) -> DataFrame:

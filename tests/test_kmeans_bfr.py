@@ -154,3 +154,30 @@ def test_kmeans_cluster_quality_matches_its_labels(spark, sf0001):
     for c, r in expected.items():
         assert got[c]["n_points"] == r["n_points"]
         assert got[c]["radius"] == pytest.approx(r["radius"], rel=1e-9)
+
+
+def test_job_restarts_after_a_stop_between_its_outputs(spark, sf0001, monkeypatch):
+    from quarry.plans import bfr as plans
+    from quarry.sources.features import read_feature_vectors
+
+    features, out = f"{sf0001}/features.parquet", scratch_path(spark, "test-bfr-outputs")
+    for name in ("write_member_lines", "write_member_table"):
+        with monkeypatch.context() as m:
+            write = getattr(plans, name)
+
+            def stop(*args, write=write):
+                write(*args)
+                raise RuntimeError("stopped")
+
+            m.setattr(plans, name, stop)
+            with pytest.raises(RuntimeError, match="stopped"):
+                plans.run_bfr_job(spark, features, out, k=3)
+        assert plans.bfr_outputs(spark, out) is None
+    first = plans.run_bfr_job(spark, features, out, k=3)
+    again = plans.run_bfr_job(spark, features, out, k=3)
+    assert sorted(first.collect()) == sorted(again.collect())
+    vectors, dim = read_feature_vectors(spark, features)
+    members = collect_summaries(first.join(vectors, "track_id"), dim)
+    written = spark.read.parquet(f"{plans.bfr_outputs(spark, out)}/summaries").orderBy("cluster_id").collect()
+    assert [r["n"] for r in written] == list(members.n)
+    assert np.allclose([r["sum"] for r in written], members.sum) and np.allclose([r["sumsq"] for r in written], members.sumsq)
