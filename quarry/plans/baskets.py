@@ -10,13 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.functions.sizing import broadcast_if_small
 from quarry.operators import itemsets as I
 from quarry.operators import rules as R
 from quarry.operators.sketches import approx_distinct_per_key, approx_frequent
 from quarry.plans.tables import table_path
 from quarry.session import checkpointed, scratch_path
 from quarry.sources import reports
-from quarry.sources.conditions import read_condition_table, read_transactions, rejected_rows, valid_transactions
+from quarry.sources.conditions import parsed_code, read_condition_table, read_transactions, rejected_rows, valid_transactions
 
 DEFAULT_MIN_SUPPORT = 1000
 DEFAULT_TOP_N = 10
@@ -137,6 +138,21 @@ FROM normed_b WHERE norm_lift >= {DEFAULT_MIN_NORM_LIFT}
 CONDITION_BASKET_MINING_JOB_SQL = _sql_prefix() + """
 SELECT size::INTEGER AS size, antecedent, consequent, support, confidence, interest, lift, norm_lift FROM kept
 """
+PATIENT_CONDITION_SUGGESTIONS_SQL = _sql_prefix() + """,
+held AS (SELECT patient, list(code) AS codes FROM items GROUP BY patient)
+SELECT patient, consequent AS code, count(*)::BIGINT AS rule_count, max(confidence) AS confidence
+FROM held JOIN kept ON list_has_all(codes, antecedent) AND NOT list_contains(codes, consequent)
+GROUP BY 1, 2
+"""
+CONDITION_ONSET_ORDER_SQL = _sql_prefix() + """,
+onsets AS (
+  SELECT patient, CAST(sc AS BIGINT) AS code, min(start) AS onset
+  FROM cls WHERE reason IS NULL AND start IS NOT NULL GROUP BY 1, 2)
+SELECT a.code AS code_a, b.code AS code_b, count(*)::BIGINT AS patients,
+       count_if(a.onset < b.onset)::BIGINT AS a_first, count_if(b.onset < a.onset)::BIGINT AS b_first,
+       count_if(a.onset = b.onset)::BIGINT AS same_time
+FROM onsets a JOIN onsets b ON a.patient = b.patient AND a.code < b.code GROUP BY 1, 2
+"""
 WRITE_ITEMSET_REPORT_SQL = _sql_prefix() + f"""
 SELECT size::INTEGER AS size, rank::INTEGER AS rank,
        CASE WHEN size = 1 THEN items[1]::VARCHAR
@@ -345,3 +361,40 @@ def approx_condition_patient_counts(spark: SparkSession, base: str) -> DataFrame
 def approx_frequent_conditions(spark: SparkSession, base: str, min_support: int = DEFAULT_MIN_SUPPORT) -> DataFrame:
     """Codes whose estimated patient count reaches ``min_support``, in one pass."""
     return approx_frequent(_tx(spark, base), "code", "patient", min_support, "support")
+
+
+def patient_condition_suggestions(
+    spark: SparkSession, base: str, min_support: int = DEFAULT_MIN_SUPPORT, min_norm_lift: float = DEFAULT_MIN_NORM_LIFT
+) -> DataFrame:
+    """Conditions that the selected rules suggest for a patient who has no record of them.
+
+    A rule applies if the patient has its whole antecedent but not its consequent.
+    Returns ``patient, code``, the number of applying rules and their greatest confidence.
+    """
+    rules = checkpointed(_selected(spark, base, min_support, min_norm_lift, "rows").select("antecedent", "consequent", "confidence"))
+    rules, _ = broadcast_if_small(rules.withColumn("first", F.col("antecedent")[0]))
+    baskets = I.build_baskets(_tx(spark, base), "patient", "code")
+    applying = baskets.select("basket", "items", F.explode("items").alias("first")).join(rules, "first").where(
+        (F.size(F.array_except("antecedent", "items")) == 0) & ~F.array_contains("items", F.col("consequent"))
+    )
+    return applying.groupBy(F.col("basket").alias("patient"), F.col("consequent").alias("code")).agg(
+        F.count(F.lit(1)).alias("rule_count"), F.max("confidence").alias("confidence")
+    )
+
+
+def condition_onset_order(spark: SparkSession, base: str) -> DataFrame:
+    """For every two codes with an onset in the same patients, how often each comes first.
+
+    An onset is the earliest start of a code in a patient's valid rows. Rows are reduced
+    to one per patient and code before codes meet, so repeated rows change nothing.
+    """
+    dated = _raw(spark, base).select("patient", parsed_code("code").alias("code"), "start").dropna(subset=["code", "start"])
+    onsets = checkpointed(dated.groupBy("patient", "code").agg(F.min("start").alias("onset")))
+    a = onsets.select("patient", F.col("code").alias("code_a"), F.col("onset").alias("onset_a"))
+    b = onsets.select("patient", F.col("code").alias("code_b"), F.col("onset").alias("onset_b"))
+    return a.join(b, "patient").where("code_a < code_b").groupBy("code_a", "code_b").agg(
+        F.count(F.lit(1)).alias("patients"),
+        F.count_if(F.col("onset_a") < F.col("onset_b")).alias("a_first"),
+        F.count_if(F.col("onset_b") < F.col("onset_a")).alias("b_first"),
+        F.count_if(F.col("onset_a") == F.col("onset_b")).alias("same_time"),
+    )
