@@ -216,9 +216,10 @@ def _candidates(lines: DataFrame, rarity: np.ndarray, similarity: float, limit:
     def filtered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for t in grouped_tables(batches, "tile"):
             name, size, place, p0, p1, tile = (t[c].to_numpy() for c in ("name", "size", "place", "p0", "p1", "tile"))
+            p0, p1 = p0.view(np.uint64), p1.view(np.uint64)
             hit = np.zeros(len(name), dtype=bool)
             for a, b in _neighbours(tile):
-                apart = np.bitwise_count(p0[a] ^ p0[b]) + np.bitwise_count(p1[a] ^ p1[b])
+                apart = np.bitwise_count(p0[a] ^ p0[b]) + np.bitwise_count(p1[a] ^ p1[b])  # unsigned: of signed numbers it counts the magnitude's bits
                 near = np.flatnonzero(apart <= (1 - similarity) / (1 + similarity) * (size[a] + size[b]) + 1e-9)
                 a, b = a[near], b[near]
                 least = np.ceil(similarity / (1 + similarity) * (size[a] + size[b]) - 1e-9)

@@ -50,6 +50,19 @@ def test_lines_equal_a_comparison_of_all_pairs(spark, monkeypatch, limit):
     assert 50 < sum(len((t or "").split("\n")) for t in docs.values()) - sum(len((t or "").split("\n")) for t in want.values())
 
 
+def test_every_isolated_pair_of_long_lines_is_found(spark):
+    rng, docs = random.Random(7), {}
+    for pair in range(150):
+        size = rng.randint(50, 300)
+        changed = size // 9  # of both lines' words 8 / 10 or a little more are shared
+        words = [f"p{pair}w{i}" for i in range(size + changed)]
+        docs |= {2 * pair: " ".join(words[:size]), 2 * pair + 1: " ".join(words[changed:])}
+    want = plain_dedup(docs)
+    assert [i for i, text in want.items() if not text] == list(range(1, 300, 2))
+    out = dedup_lines(spark.createDataFrame(list(docs.items()), "doc_id long, text string"))
+    assert {r.doc_id: r.text for r in out.collect()} == want
+
+
 def test_repeated_rows_null_ids_and_empty_table(spark):
     rows = [(2, "a b c"), (2, "a b c"), (None, "d e f"), (3, "d e f\na b c\ng")]
     df = spark.createDataFrame(rows, "doc_id long, text string")
