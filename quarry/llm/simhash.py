@@ -174,6 +174,12 @@ def link_fingerprints(prints: DataFrame, radius: int) -> DataFrame:
     return components(keyed.mapInArrow(link, "a long, b long").where("a <> b"))
 
 
+def _with_roots(distinct: DataFrame, radius: int) -> DataFrame:
+    """``distinct`` fingerprints with ``root``, the same for all that are linked."""
+    links = link_fingerprints(distinct, radius).withColumnRenamed("a", "fingerprint")
+    return distinct.join(links, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 4, radius: int = 4) -> DataFrame:
     """``doc_id``, ``fingerprint`` (hex) and ``component_id`` of every document.
 
@@ -183,17 +189,23 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, radius: int = 4) -> DataF
     with a null ``doc_id`` take part but never name a component that has other rows.
     """
     printed = checkpointed(docs.select("doc_id", fingerprint_column(F.col("text"), shingle).alias("fingerprint")))
-    distinct = printed.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
-    distinct = checkpointed(distinct)
-    links = link_fingerprints(distinct, radius)
-    named = distinct.join(links.withColumnRenamed("a", "fingerprint"), "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+    distinct = checkpointed(printed.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
+    named = _with_roots(distinct, radius)
     names = named.groupBy("root").agg(F.min("first_id").alias("component_id"))
     classes = named.select("fingerprint", "root").join(names, "root").select("fingerprint", "component_id")
     return printed.join(classes, "fingerprint").select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 4, radius: int = 4) -> DataFrame:
-    """``docs`` without those that are near-duplicates of a document with a smaller ``doc_id``; columns unchanged."""
-    classes = near_duplicates(docs, shingle, radius)
-    later = classes.where(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct()
-    return docs.join(later, "doc_id", "left_anti").select(docs.columns)
+    """One row of ``docs`` for each group of near-duplicates, that with the smallest ``doc_id``; columns unchanged.
+
+    Null ids come last. Among rows that share the smallest id, any one stays. The rows
+    are written once with a key of their own, as ids may repeat or be null.
+    """
+    keyed = checkpointed(docs.withColumn("__key__", F.monotonically_increasing_id()))
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "__key__")
+    printed = checkpointed(keyed.select(order.alias("row"), fingerprint_column(F.col("text"), shingle).alias("fingerprint")))
+    distinct = checkpointed(printed.groupBy("fingerprint").agg(F.min("row").alias("first")))
+    kept = _with_roots(distinct, radius).groupBy("root").agg(F.min("first").alias("first")).select("first.__key__")
+    later = printed.select("row.__key__").join(kept, "__key__", "left_anti")
+    return keyed.join(later, "__key__", "left_anti").select(docs.columns)

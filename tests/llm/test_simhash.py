@@ -86,3 +86,12 @@ def test_repeated_rows_nulls_and_empty_table(spark):
     assert simhash.near_duplicates(spark.createDataFrame([], schema)).count() == 0
     rows = simhash.near_duplicates(spark.createDataFrame([(4, "a b c"), (4, "a b c"), (None, "a b c"), (None, "q r s t u v")], schema)).collect()
     assert sorted((r.doc_id or 0, r.component_id or 0) for r in rows) == [(0, 0), (0, 4), (4, 4), (4, 4)]
+
+
+def test_one_row_of_each_group_stays_when_ids_repeat_or_are_null(spark):
+    one, two, three = "a b c d e f", "q r s t u v", "k l m n o p"
+    rows = [(4, one, 1), (4, one, 2), (9, one, 3), (None, one, 4), (None, two, 5), (None, two, 6), (4, three, 7), (5, three, 8)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n int").repartition(3)
+    kept = simhash.drop_near_duplicates(docs)
+    assert kept.columns == docs.columns
+    assert sorted((r.doc_id or 0, r.text) for r in kept.collect()) == [(0, two), (4, one), (4, three)]
