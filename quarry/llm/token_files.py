@@ -6,6 +6,9 @@ minimal perfect hash gives each key its own row among ``n`` without storing keys
 search, and the row holds the document's offset, its length and a fingerprint of the key
 that unmasks keys that are not there.
 
+Keys ascend from file to file. A small table beside the files holds the first and last
+key of each, so that a lookup in the folder opens only files that can hold the key.
+
 Files are written by Spark's text writer, with the end id as line separator. They
 therefore reach any store that Spark can write to, and only finished tasks leave a file.
 """
@@ -13,7 +16,8 @@ therefore reach any store that Spark can write to, and only finished tasks leave
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from bisect import bisect_left
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -27,6 +31,7 @@ from quarry.session import checkpointed
 
 MAGIC = 0x31584449454B4F54  # "TOKEIDX1" in little-endian bytes
 MIN_LEVEL_BITS = 64
+RANGES = "_ranges"  # Spark's readers of the whole folder skip names with an underscore
 READ_SCHEMA = "doc_id long, shard int, local_start long, n_tokens long, ids_crc32 long"
 
 
@@ -183,9 +188,58 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: str, end_id: int,
     ordered = docs.select("doc_id", "text").repartitionByRange(files, "doc_id").sortWithinPartitions("doc_id")
     rows = ordered.mapInArrow(encode, "value binary").select(F.col("value").cast("string"))
     rows.write.option("lineSep", end.decode("ascii")).text(path)
+    _write_ranges(docs.sparkSession, path, width)
     return width
 
 
+def _write_ranges(spark: SparkSession, path: str, id_bytes: int) -> None:
+    """Write the first and last ``doc_id`` of each file, and whether it has null ones, beside the files."""
+
+    def ends(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for name, content in zip(batch.column(0).to_pylist(), batch.column(1)):
+                doc_ids = TokenFile(content.as_py(), id_bytes).doc_ids
+                first = next((d for d in doc_ids if d is not None), None)
+                row = {"file": name, "first": first, "last": doc_ids[-1] if doc_ids else None, "has_null": None in doc_ids[:1]}
+                yield pa.RecordBatch.from_pylist([row], pa.schema({"file": pa.string(), "first": pa.int64(), "last": pa.int64(), "has_null": pa.bool_()}))
+
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path)
+    named = files.select(F.substring_index("path", "/", -1).alias("file"), "content")
+    named.mapInArrow(ends, "file string, first long, last long, has_null boolean").repartition(1).write.parquet(f"{path}/{RANGES}")
+
+
+def files_with(spark: SparkSession, path: str, doc_ids: Iterable[int | None]) -> list[str]:
+    """The files under ``path`` that can hold any of these documents."""
+    wanted = set(doc_ids)
+    known = sorted(wanted - {None})
+
+    def can_hold(r) -> bool:
+        at = len(known) if r["first"] is None else bisect_left(known, r["first"])
+        return (r["has_null"] and None in wanted) or (at < len(known) and known[at] <= r["last"])
+
+    return sorted(f"{path}/{r['file']}" for r in spark.read.parquet(f"{path}/{RANGES}").collect() if can_hold(r))
+
+
+def find_documents(spark: SparkSession, path: str, id_bytes: int, doc_ids: Iterable[int | None]) -> DataFrame:
+    """``doc_id`` and ``ids`` (end id included) of the stored rows of these documents; opens only files that can hold them."""
+    wanted = list(set(doc_ids))
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for content in batch.column(0):
+                file = TokenFile(content.as_py(), id_bytes)
+                for doc_id in wanted:
+                    repeat = 0
+                    while (ids := file.get(doc_id, repeat)) is not None:
+                        yield pa.RecordBatch.from_pydict({"doc_id": pa.array([doc_id], pa.int64()), "ids": pa.array([ids.astype(np.int64)], pa.list_(pa.int64()))})
+                        repeat += 1
+
+    schema, files = "doc_id long, ids array<long>", files_with(spark, path, wanted)
+    if not files:
+        return spark.createDataFrame([], schema)
+    return spark.read.format("binaryFile").load(files).select("content").mapInArrow(find, schema)
+
+
 def read_token_files(spark: SparkSession, path: str, id_bytes: int) -> DataFrame:
     """``doc_id``, ``start`` (ids of all documents before), ``n_tokens`` and ``ids_crc32`` of every stored document."""
 

@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 
 from quarry.llm.packing import pack, pack_documents
 from quarry.llm.token_counts import count_tokens
-from quarry.llm.token_files import KeyIndex, TokenFile, index_bytes, read_token_files, write_token_files
+from quarry.llm.token_files import KeyIndex, TokenFile, files_with, find_documents, index_bytes, read_token_files, write_token_files
 from quarry.session import scratch_path
 
 VOCABULARIES = os.environ["TOKENIZER_DIR"]
@@ -64,6 +64,19 @@ def test_repeated_and_null_keys_and_empty_table(spark):
         assert sorted(r.start for r in got) == np.cumsum([0, *[r.n_tokens for r in sorted(got, key=lambda r: r.start)]])[: len(got)].tolist()
 
 
+def test_a_lookup_in_the_folder_opens_only_files_that_can_hold_the_document(spark):
+    path, vocabulary = scratch_path(spark, "tokens"), os.path.join(VOCABULARIES, "byte_bpe_50k.json")
+    rows = [(i * 2, f"word {i}") for i in range(-50, 50)] + [(8, "again"), (None, "a"), (None, "b c")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    width = write_token_files(docs, path, vocabulary, end_id=2, files=4)
+    tokenizer = Tokenizer.from_file(vocabulary)
+    for wanted in ([8], [None], [-100, 98], [7], [500], []):
+        want = sorted([i or 0, *tokenizer.encode(t, add_special_tokens=False).ids, 2] for i, t in rows if i in wanted)
+        assert sorted([r.doc_id or 0, *r.ids] for r in find_documents(spark, path, width, wanted).collect()) == want
+        assert len(files_with(spark, path, wanted)) <= len(wanted)
+    assert len(files_with(spark, path, [i for i, _ in rows])) == 4
+
+
 def test_key_index_is_minimal_and_perfect():
     keys = np.unique(np.random.default_rng(0).integers(0, 2**63, 20_000))
     index = KeyIndex.build(keys)
