@@ -1,4 +1,4 @@
-"""The operators applied to the tables ``documents``, ``labels`` and ``benchmark`` of a folder."""
+"""The operators applied to the tables ``documents``, ``embeddings``, ``labels`` and ``benchmark`` of a folder."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import decision_list, decontaminate, language, line_dedup, packing, quality, sharding, simhash, token_counts, token_files
+from quarry.llm import decision_list, decontaminate, divergence, language, line_dedup, metric_join, packing, quality, sharding, simhash, token_counts, token_files
 from quarry.plans.tables import table_path
 from quarry.session import scratch_path
 
@@ -85,3 +85,13 @@ def classify_quality(spark: SparkSession, base: str) -> DataFrame:
 def remove_repeated_lines(spark: SparkSession, base: str) -> DataFrame:
     """All documents without lines that match an earlier line."""
     return line_dedup.dedup_lines(_read(spark, base, "documents"))
+
+
+def compare_sources(spark: SparkSession, base: str) -> DataFrame:
+    """How far the sources of each language differ, and which terms each of them uses most above the language's share."""
+    return divergence.source_divergence(_read(spark, base, "documents"), min_docs=3, top_terms=200)
+
+
+def find_near_duplicate_embeddings(spark: SparkSession, base: str) -> DataFrame:
+    """Embeddings of one label with a cosine of 0.93 or more, counted and grouped."""
+    return metric_join.near_duplicate_vectors(_read(spark, base, "embeddings"), min_cosine=0.93)
