@@ -18,16 +18,17 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarry.functions.ranking import top_n_per_group
 from quarry.llm.token_files import KeyIndex
 from quarry.session import checkpointed
 
 SCALE = 1_000_000_000
-SHARD_TERMS = 4096
+SHARD_TERMS = 16_384
 HELD_TERMS = 500_000  # different terms that a task counts before it hands them on
-BROADCAST_BYTES = 200_000_000
+BROADCAST_BYTES = 100_000_000
 # Letters of ASCII in lower case and all bytes of other characters; the rest separates terms.
 _TERM_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
 
@@ -119,34 +120,26 @@ def _read_shards(stored: bytes) -> dict[str, dict[int, _Shard]]:
     return out
 
 
-_COUNTS = "lang string, shard int, source string, slots array<int>, counts array<long>"
+_COUNTS = "lang string, shard int, sources array<string>, owners array<int>, slots array<int>, counts array<long>"
 
 
 def _slot_counts(lang: str, by_source: dict[str, Counter], shards: dict[int, _Shard], n_shards: int) -> Iterator[pa.RecordBatch]:
-    """The counts of known terms by shard and source."""
-    sources = list(by_source)
+    """The counts of known terms, one row per shard; ``owners`` are places in ``sources``."""
     terms = pa.array([t for c in by_source.values() for t in c], pa.binary())
     counts = np.fromiter((n for c in by_source.values() for n in c.values()), dtype=np.int64, count=len(terms))
-    owner = np.repeat(np.arange(len(sources)), [len(c) for c in by_source.values()])
+    owners = np.repeat(np.arange(len(by_source), dtype=np.int32), [len(c) for c in by_source.values()])
     keys = np.fromiter((_term_hash(t) for c in by_source.values() for t in c), dtype=np.uint64, count=len(terms))
     shard_of = keys.view(np.int64) % n_shards
-    order = np.lexsort((owner, shard_of))
+    order = np.argsort(shard_of, kind="stable")
     ends = np.searchsorted(shard_of[order], np.arange(n_shards + 1))
+    one = lambda values, kind: pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), pa.array(values, kind))
     for k, shard in shards.items():
         at = order[ends[k] : ends[k + 1]]
         slots = shard.slots(terms.take(pa.array(at)), keys[at])
         at, slots = at[slots >= 0], slots[slots >= 0]
         if len(at):
-            first = np.flatnonzero(np.r_[True, owner[at][1:] != owner[at][:-1]])
-            cuts = pa.array(np.r_[first, len(at)].astype(np.int32))
-            columns = [
-                pa.array([lang] * len(first), pa.string()),
-                pa.array([k] * len(first), pa.int32()),
-                pa.array([sources[i] for i in owner[at][first]], pa.string()),
-                pa.ListArray.from_arrays(cuts, pa.array(slots, pa.int32())),
-                pa.ListArray.from_arrays(cuts, pa.array(counts[at], pa.int64())),
-            ]
-            yield pa.RecordBatch.from_arrays(columns, names=["lang", "shard", "source", "slots", "counts"])
+            columns = [one(list(by_source), pa.string()), one(owners[at], pa.int32()), one(slots, pa.int32()), one(counts[at], pa.int64())]
+            yield pa.RecordBatch.from_arrays([pa.array([lang], pa.string()), pa.array([k], pa.int32()), *columns], names=["lang", "shard", "sources", "owners", "slots", "counts"])
 
 
 def _count_terms(docs: DataFrame, indexes: DataFrame, n_shards: int) -> DataFrame:
@@ -184,19 +177,19 @@ def _count_terms(docs: DataFrame, indexes: DataFrame, n_shards: int) -> DataFram
 
 def _add_slots(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row of slots per source, all as long as the highest slot in use asks for."""
-    slots: dict[str, np.ndarray] = {}
+    place: dict[str, int] = {}
+    slots = np.zeros((0, 0), np.int64)
     for batch in batches:
-        for source, at, n in zip(batch["source"].to_pylist(), batch["slots"], batch["counts"]):
-            at, n = at.values.to_numpy(), n.values.to_numpy()
-            row = slots.get(source, np.zeros(0, np.int64))
-            if len(at) and at.max() >= len(row):
-                row = np.r_[row, np.zeros(int(at.max()) + 1 - len(row), np.int64)]
-            row[at] += n  # a slot stands once in a row
-            slots[source] = row
-    lang, shard = key
-    for source, row in slots.items():
-        values = pa.ListArray.from_arrays(pa.array([0, len(row)], pa.int32()), pa.array(row))
-        columns = [pa.array([lang.as_py()], pa.string()), pa.array([shard.as_py()], pa.int32()), pa.array([source], pa.string()), values, pa.array([int(row.sum())], pa.int64())]
+        for sources, owners, at, n in zip(*(batch[c] for c in ("sources", "owners", "slots", "counts"))):
+            rows = np.array([place.setdefault(s, len(place)) for s in sources.as_py()])[owners.values.to_numpy()]
+            at = at.values.to_numpy()
+            more = max(0, len(place) - len(slots)), max(0, int(at.max()) + 1 - slots.shape[1])
+            slots = np.pad(slots, ((0, more[0]), (0, more[1]))) if any(more) else slots
+            slots[rows, at] += n.values.to_numpy()  # a source has each slot once in a row
+    lang, shard = (k.as_py() for k in key)
+    for source, i in place.items():
+        counts = pa.ListArray.from_arrays(pa.array([0, slots.shape[1]], pa.int32()), pa.array(slots[i]))
+        columns = [pa.array([lang], pa.string()), pa.array([shard], pa.int32()), pa.array([source], pa.string()), counts, pa.array([int(slots[i].sum())], pa.int64())]
         yield pa.RecordBatch.from_arrays(columns, names=["lang", "shard", "source", "counts", "n"])
 
 
@@ -287,9 +280,10 @@ def source_divergence(docs: DataFrame, min_docs: int = 3, top_terms: int = 200)
     totals = by_lang.join(kept.groupBy("lang").agg(F.count(F.lit(1)).alias("kept")), "lang").select("lang", "kept", F.col("all.source").alias("sources"), F.col("all.n").alias("totals"))
     held = slots.groupBy("lang", "shard").agg(F.collect_list(F.struct("source", "counts")).alias("held"))
     shards = indexes.select("lang", "shard", "terms").join(held, ["lang", "shard"], "left").join(totals, "lang")
-    values = shards.select("lang", "terms", "held", "sources", "totals", "kept").mapInArrow(_compare_sources(top_terms), _ITEMS)
+    values = checkpointed(shards.select("lang", "terms", "held", "sources", "totals", "kept").mapInArrow(_compare_sources(top_terms), _ITEMS))
     others = groups.withColumnRenamed("source", "item")
     unequal = groups.join(others, "lang").where("source <> item").selectExpr("lang", "source", "'pair' AS part", "item", "0L AS value")
-    summed = values.union(unequal).groupBy("lang", "source", "part", "item").agg(F.sum("value").alias("value"))
-    order = Window.partitionBy("lang", "source", "part").orderBy(F.desc("value"), "item")
-    return summed.withColumn("rank", F.row_number().over(order)).where((F.col("part") == "pair") | (F.col("rank") <= top_terms))
+    pairs = values.where("part = 'pair'").union(unequal).groupBy("lang", "source", "part", "item").agg(F.sum("value").alias("value"))
+    order = [F.desc("value"), F.col("item")]
+    ranked = top_n_per_group(pairs, ["lang", "source"], order, None)
+    return ranked.union(top_n_per_group(values.where("part = 'term'"), ["lang", "source"], order, top_terms))
