@@ -45,8 +45,3 @@ def dim_aggs(col: str, dim: int, fn) -> Column:
     """``array(fn(col[0]), ..., fn(col[dim-1]))`` as one aggregate expression."""
     v = F.col(col)
     return F.array(*[fn(v[i]) for i in range(dim)])
-
-
-def add_vectors(a: Column, b: Column) -> Column:
-    """Element-wise sum of two arrays of equal length."""
-    return F.zip_with(a, b, lambda p, q: p + q)

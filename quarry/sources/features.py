@@ -1,4 +1,4 @@
-"""Wide feature tables: multi-level column headers flattened to ``level1__level2__level3`` names.
+"""Wide tables: multi-level column headers flattened to ``level1__level2__level3`` names.
 
 A CSV export with 2 or 3 header rows (and an optional extra row naming the id
 column) is read by taking the names from the first rows and the body with a
@@ -8,28 +8,31 @@ Parquet tables already carry the flattened names.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.vectors import feature_columns, pack_vectors
 
 
-def _header_names(spark: SparkSession, path: str, levels: int, multiline: bool, sep: str) -> list[str]:
-    """Flattened column names from the first ``levels`` rows of a CSV export."""
-    head = (
-        spark.read.option("header", "false").option("multiLine", str(multiline).lower()).option("escape", '"')
-        .csv(path)
-        .limit(levels + 1)
-        .collect()
-    )
-    rows = [list(r) for r in head[:levels]]
-    first = [str(x) if x is not None else "" for x in rows[0]]
-    names = []
-    for j in range(len(first)):
-        parts = [str(rows[i][j]) if rows[i][j] is not None else "" for i in range(levels)]
-        names.append(sep.join(parts) if j > 0 else "track_id")
+def _csv_reader(spark: SparkSession, multiline: bool) -> DataFrameReader:
+    """Quoted UTF-8 fields, kept as written."""
+    return spark.read.options(header=False, multiLine=multiline, escape='"', encoding="UTF-8", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+
+
+def header_names(spark: SparkSession, path: str, levels: int, multiline: bool = False, sep: str = "__", id_col: str = "track_id") -> list[str]:
+    """Column names from the first ``levels`` rows of a CSV export; the first column is the id.
+
+    Of an export in several files, the first by name has the header rows. Only those rows are read.
+    """
+    first_file = min(spark.read.text(path).inputFiles())
+    rows = _csv_reader(spark, multiline).csv(first_file).limit(levels).collect()
+    if len(rows) < levels:
+        raise ValueError(f"{path} has fewer than {levels} header rows")
+    names = [id_col, *[sep.join(part or "" for part in column) for column in list(zip(*rows))[1:]]]
+    if repeated := {n for n in names if names.count(n) > 1}:
+        raise ValueError(f"{path} names several columns {sorted(repeated)}")
     return names
 
 
@@ -41,27 +44,21 @@ def read_multiheader_csv(
     sep: str = "__",
     id_col: str = "track_id",
     types: Mapping[str, str] | None = None,
+    other_type: str = "double",
 ) -> DataFrame:
     """Read a CSV with ``levels`` header rows and the id in column 0.
 
-    Only the first few lines are read on the driver, for the names. ``types`` maps
-    flattened names to column types, such as ``string`` for text; other columns come
-    back as double, the id as bigint. Values that do not parse are null. Header rows, including an extra row
-    naming the index, are dropped because their id is not an integer.
+    ``types`` maps flattened names to column types, such as ``string`` for text; other columns are
+    of ``other_type``, the id is a bigint. Empty fields and values that do not parse are null. Header rows,
+    including an extra row naming the index, are dropped because their id is not an integer. With ``multiline``,
+    quoted fields may hold line breaks; Spark then reads each file in one task, so a large export should
+    consist of several files.
     """
-    names = _header_names(spark, path, levels, multiline, sep)
-    schema = ", ".join([f"`{id_col}` string"] + [f"`{n}` string" for n in names[1:]])
-    body = (
-        spark.read.schema(schema)
-        .option("header", "false")
-        .option("multiLine", str(multiline).lower())
-        .option("escape", '"')
-        .csv(path)
-    )
-    typed = body.select(
-        F.col(id_col).try_cast("bigint").alias(id_col), *[F.col(f"`{n}`").try_cast((types or {}).get(n, "double")).alias(n) for n in names[1:]]
-    )
-    return typed.where(F.col(id_col).isNotNull())
+    names = header_names(spark, path, levels, multiline, sep, id_col)
+    body = _csv_reader(spark, multiline).schema(", ".join(f"_{i} string" for i in range(len(names)))).csv(path)
+    kinds = ["bigint", *[(types or {}).get(n, other_type) for n in names[1:]]]
+    columns = [F.nullif(F.col(f"_{i}"), F.lit("")).try_cast(kind).alias(n) for i, (n, kind) in enumerate(zip(names, kinds))]
+    return body.select(columns).where(F.col(f"`{id_col}`").isNotNull())
 
 
 def read_mean_features(spark: SparkSession, path: str, statistic: str = "mean") -> DataFrame:
@@ -84,8 +81,3 @@ def read_feature_vectors(spark: SparkSession, path: str, statistic: str = "mean"
 def restrict_to(points: DataFrame, meta: DataFrame, predicate, key: str = "track_id") -> DataFrame:
     """Keep points whose key has a ``meta`` row satisfying ``predicate``."""
     return points.join(meta.where(predicate).select(key).distinct(), key, "left_semi")
-
-
-def select_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """A plain projection, so only ``cols`` are read."""
-    return df.select(*cols)
