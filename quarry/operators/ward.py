@@ -3,14 +3,17 @@
 The Ward cost of merging clusters a and b is ``na*nb/(na+nb) * |ca - cb|^2``.
 Ward linkage is reducible, so merging every pair of clusters that are each
 other's nearest neighbour in the same round yields the same tree as merging one
-pair at a time. A round runs on Spark:
+pair at a time. Equal points are merged ahead of the rounds. A round runs on Spark:
 
-1. Live clusters ``(rep, size, centroid)`` are hashed into ``B`` blocks and every
-   ordered pair of blocks meets in one ``cogroup`` task, which finds each left
-   cluster's nearest right cluster with NumPy. No pair rows are emitted; each
-   task holds two blocks.
-2. The best candidate per cluster is kept, reciprocal pairs merge, and the new
-   live set is checkpointed.
+1. Live clusters ``(rep, size, centroid)`` lie in blocks around some of their
+   centroids. Every cluster that has no neighbour yet looks for the nearest one in
+   its own block first. That cost then rules out blocks that are too far away, and
+   only the others are searched. No pair rows are emitted; a task holds one block.
+2. Reciprocal pairs merge. Merging never brings a cluster closer than its
+   neighbour, so a neighbour is kept until one of the two merges.
+
+Pairs of equal cost are ordered by a hash that both sides share, so that many of
+them merge in one round.
 
 A cluster is identified by ``(rep, size)``: ``rep`` is its smallest point id, and
 the cluster holding a given point only grows, so the pair is unique over the
@@ -26,10 +29,10 @@ numbered by their smallest point id, which is their ``rep``.
 
 from __future__ import annotations
 
-import math
+from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,107 +40,199 @@ from quarry.functions.ranking import global_rank
 from quarry.functions.vectors import dim_aggs
 from quarry.session import checkpointed, scratch_path
 
-LIVE_SCHEMA = "rep bigint, size bigint, centroid array<double>"
 MERGE_SCHEMA = (
     "a_rep bigint, a_size bigint, b_rep bigint, b_size bigint, cost double, rep bigint, size bigint"
 )
-BEST_SCHEMA = "rep bigint, size bigint, cost double, nn_rep bigint, nn_size bigint"
-
-
-def _best_in_blocks():
-    """A self-contained cogroup function: each left cluster's nearest right cluster."""
-
-    def best(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
-        if len(left) == 0 or len(right) == 0:
-            return pd.DataFrame({"rep": [], "size": [], "cost": [], "nn_rep": [], "nn_size": []})
-        lc = np.stack(left["centroid"].to_numpy()).astype(np.float64)
-        rc = np.stack(right["centroid"].to_numpy()).astype(np.float64)
-        ln = left["size"].to_numpy(dtype=np.float64)
-        rn = right["size"].to_numpy(dtype=np.float64)
-        lrep = left["rep"].to_numpy()
-        rrep = right["rep"].to_numpy()
-        sq = (lc * lc).sum(1)[:, None] + (rc * rc).sum(1)[None, :] - 2.0 * lc @ rc.T
-        np.maximum(sq, 0.0, out=sq)
-        cost = (ln[:, None] * rn[None, :]) / (ln[:, None] + rn[None, :]) * sq
-        cost[lrep[:, None] == rrep[None, :]] = np.inf
-        # Ties go to the smaller rep: order right columns by rep, then take the first minimum.
-        order = np.argsort(rrep, kind="stable")
-        cost = cost[:, order]
-        j = np.argmin(cost, axis=1)
-        best_cost = cost[np.arange(len(lc)), j]
-        # Exact cost of the chosen pair, free of the expansion's rounding.
-        chosen = order[j]
-        diff = lc - rc[chosen]
-        exact = ln * rn[chosen] / (ln + rn[chosen]) * (diff * diff).sum(1)
-        exact[~np.isfinite(best_cost)] = np.inf
-        return pd.DataFrame(
-            {
-                "rep": lrep.astype(np.int64),
-                "size": left["size"].to_numpy(dtype=np.int64),
-                "cost": exact,
-                "nn_rep": rrep[chosen].astype(np.int64),
-                "nn_size": right["size"].to_numpy(dtype=np.int64)[chosen],
-            }
-        )
+_BLOCKED = "rep bigint, size bigint, centroid array<double>, open boolean, block int, radius double"
+_ROUTED = "block int, part int, visitor boolean, rep bigint, size bigint, centroid array<double>"
+_NEIGHBOUR = "rep bigint, size bigint, cost double, tie bigint, nn_rep bigint, nn_size bigint"
+
+
+def _vectors(column: pa.Array) -> np.ndarray:
+    return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
+
 
-    return best
+def _pair_order(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """A number for each pair of clusters that does not depend on which of them comes first."""
+    with np.errstate(over="ignore"):
+        low, high = np.minimum(a, b).astype(np.uint64), np.maximum(a, b).astype(np.uint64)
+        mixed = (low * np.uint64(0x9E3779B97F4A7C15) ^ high) * np.uint64(0xBF58476D1CE4E5B9)
+        return ((mixed ^ mixed >> np.uint64(31)) * np.uint64(0x94D049BB133111EB) >> np.uint64(1)).astype(np.int64)
+
+
+def _nearest(rep, size, centroid, other_rep, other_size, other_centroid) -> tuple[np.ndarray, ...]:
+    """For each cluster that has one: its row, the nearest other cluster's row, their cost and pair order.
+
+    Distances from dot products pick the candidates; those within their rounding error are computed exactly.
+    """
+    centre = other_centroid.mean(axis=0)
+    x, y = centroid - centre, other_centroid - centre
+    xx, yy = (x * x).sum(1)[:, None], (y * y).sum(1)[None, :]
+    weight = size[:, None] * other_size[None, :] / (size[:, None] + other_size[None, :])
+    cost = weight * (xx + yy - 2 * (x @ y.T))
+    error = weight * (xx + yy) * (4 * (x.shape[1] + 4) * np.finfo(float).eps)
+    cost[rep[:, None] == other_rep[None, :]] = np.inf
+    i, j = np.nonzero((cost - error <= (cost + error).min(axis=1, keepdims=True)) & np.isfinite(cost))
+    exact = np.empty(len(i))
+    for k in range(0, len(i), 65_536):
+        at = slice(k, k + 65_536)
+        exact[at] = weight[i[at], j[at]] * ((centroid[i[at]] - other_centroid[j[at]]) ** 2).sum(1)
+    tie = _pair_order(rep[i], other_rep[j])
+    order = np.lexsort((tie, exact, i))
+    first = order[np.r_[True, np.diff(i[order]) > 0][: len(order)]]
+    return i[first], j[first], exact[first], tie[first]
+
+
+def _search_block():
+    """The nearest cluster of a part of a block for each visitor; the part's own clusters come first."""
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, own = [], None
+        for batch in batches:
+            visitors = int(np.searchsorted(batch["visitor"].to_numpy(zero_copy_only=False), True))
+            held += [batch.slice(0, visitors)] if visitors else []
+            if visitors == batch.num_rows or not held:
+                continue
+            if own is None:
+                table = pa.Table.from_batches(held).combine_chunks()
+                own = table["rep"].to_numpy(), table["size"].to_numpy(), _vectors(table["centroid"].combine_chunks())
+            for k in range(visitors, batch.num_rows, 512):
+                part = batch.slice(k, 512)
+                rep, size = part["rep"].to_numpy(), part["size"].to_numpy()
+                i, j, cost, tie = _nearest(rep, size, _vectors(part["centroid"]), *own)
+                columns = [rep[i], size[i], cost, tie, own[0][j], own[1][j]]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["rep", "size", "cost", "tie", "nn_rep", "nn_size"])
+
+    return search
+
+
+def _in_blocks(centres: np.ndarray):
+    """Adds the nearest of ``centres`` and the distance to it."""
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in (batch.slice(k, 512) for k in range(0, batch.num_rows, 512)):
+                x = _vectors(part["centroid"])
+                middle = centres.mean(axis=0)
+                far = ((centres - middle) ** 2).sum(1) - 2 * (x - middle) @ (centres - middle).T
+                block = far.argmin(axis=1)
+                radius = np.sqrt(((x - centres[block]) ** 2).sum(1))
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(block.astype(np.int32)), pa.array(radius)], names=[*part.schema.names, "block", "radius"])
+
+    return place
+
+
+def _visits(blocks: list[tuple], centres: np.ndarray):
+    """Sends each cluster with the cost ``bound`` to all parts of other blocks that may hold a nearer one."""
+    number, radius, least_size, parts = (np.array(c) for c in zip(*blocks))
+
+    def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in (batch.slice(k, 64) for k in range(0, batch.num_rows, 64)):
+                x, size = _vectors(part["centroid"]), part["size"].to_numpy()[:, None]
+                far = np.sqrt(((x[:, None, :] - centres[number][None, :, :]) ** 2).sum(2))
+                gap = np.maximum(far * (1 - 1e-9) - radius * (1 + 1e-9), 0)
+                may = size * least_size / (size + least_size) * gap**2 <= part["bound"].to_numpy()[:, None]
+                i, j = np.nonzero(may)
+                copy = np.repeat(np.arange(len(i)), parts[j])
+                to = np.arange(len(copy)) - np.repeat(np.cumsum(parts[j]) - parts[j], parts[j])
+                i, j = i[copy], j[copy]
+                away = (number[j] != part["block"].to_numpy()[i]) | (to != part["part"].to_numpy()[i])
+                i, j, to = i[away], j[away], to[away]
+                kept = part.select(["rep", "size", "centroid"]).take(pa.array(i))
+                columns = [pa.array(number[j], pa.int32()), pa.array(to, pa.int32()), pa.array(np.ones(len(i), bool)), *kept.columns]
+                yield pa.RecordBatch.from_arrays(columns, names=["block", "part", "visitor", "rep", "size", "centroid"])
+
+    return visit
 
 
 def nearest_neighbours(live: DataFrame, n_live: int, block_rows: int = 2048) -> DataFrame:
-    """``(rep, size, cost, nn_rep, nn_size)``: each live cluster's Ward-nearest other cluster.
+    """``(rep, size, cost, tie, nn_rep, nn_size)``: the Ward-nearest other cluster of each live cluster that is ``open``.
 
-    Ties go to the smaller ``nn_rep``.
+    ``live`` has ``rep, size, centroid, open``. Among equal costs the least ``tie`` counts.
     """
-    blocks = max(1, math.ceil(n_live / block_rows))
-    keyed = live.withColumn("_blk", F.pmod(F.xxhash64("rep"), F.lit(blocks)).cast("int"))
-    others = F.sequence(F.lit(0), F.lit(blocks - 1))
-    left = keyed.select(F.col("_blk").alias("lb"), F.explode(others).alias("rb"), "rep", "size", "centroid")
-    right = keyed.select(F.explode(others).alias("lb"), F.col("_blk").alias("rb"), "rep", "size", "centroid")
-    best = _best_in_blocks()
-
-    def per_block_pair(lpdf: pd.DataFrame, rpdf: pd.DataFrame) -> pd.DataFrame:
-        return best(lpdf.drop(columns=["lb", "rb"]), rpdf.drop(columns=["lb", "rb"]))
-
-    cands = left.groupBy("lb", "rb").cogroup(right.groupBy("lb", "rb")).applyInPandas(per_block_pair, BEST_SCHEMA)
-    return cands.groupBy("rep", "size").agg(
-        F.min(F.struct("cost", "nn_rep", "nn_size")).alias("b")
-    ).select("rep", "size", "b.cost", "b.nn_rep", "b.nn_size")
-
-
-def _merge_round(live: DataFrame, nn: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Merge every reciprocal pair: the merges of the round and the new live set."""
-    a = nn.alias("a")
-    b = nn.alias("b")
-    pairs = a.join(
-        b,
-        (F.col("a.nn_rep") == F.col("b.rep"))
-        & (F.col("a.nn_size") == F.col("b.size"))
-        & (F.col("b.nn_rep") == F.col("a.rep"))
-        & (F.col("b.nn_size") == F.col("a.size"))
-        & (F.col("a.rep") < F.col("b.rep")),
-    ).select(
-        F.col("a.rep").alias("a_rep"),
-        F.col("a.size").alias("a_size"),
-        F.col("b.rep").alias("b_rep"),
-        F.col("b.size").alias("b_size"),
-        F.col("a.cost").alias("cost"),
+    routed = live.select(F.lit(0).alias("block"), F.lit(0).alias("part"), "rep", "size", "centroid", "open")
+    blocks, centres = [], None
+    if n_live > block_rows:
+        share = F.pmod(F.xxhash64("rep", "size"), F.lit(1_000_000_000)) < 1_000_000_000 // block_rows
+        chosen = live.where(share).select("centroid").toArrow()
+        if chosen.num_rows > 1:
+            centres = _vectors(chosen["centroid"].combine_chunks())
+            placed = checkpointed(live.select("rep", "size", "centroid", "open").mapInArrow(_in_blocks(centres), _BLOCKED))
+        else:
+            placed = live.select("rep", "size", "centroid", "open", F.lit(0).alias("block"), F.lit(float("inf")).alias("radius"))
+            centres = np.zeros((1, len(live.first()["centroid"])))
+        stats = placed.groupBy("block").agg(F.max("radius"), F.min("size"), F.ceil(F.count(F.lit(1)) / block_rows).cast("int"))
+        blocks = sorted(tuple(r) for r in stats.collect())
+        parts = F.element_at(F.array(*[F.lit(n) for n in _by_number(blocks)]), F.col("block") + 1)
+        part = F.pmod(F.xxhash64("rep"), parts).cast("int")
+        routed = placed.select("block", part.alias("part"), "rep", "size", "centroid", "open")
+
+    def search(visitors: DataFrame) -> DataFrame:
+        members = routed.select("block", "part", F.lit(False).alias("visitor"), "rep", "size", "centroid")
+        together = members.union(visitors).repartition("block", "part").sortWithinPartitions("block", "part", "visitor")
+        return together.groupBy("block", "part").applyInArrow(_search_block(), _NEIGHBOUR)
+
+    found = search(routed.where("open").select("block", "part", F.lit(True), "rep", "size", "centroid"))
+    if blocks:
+        found = checkpointed(found)
+        bound = found.select("rep", "size", F.col("cost").alias("bound"))
+        asking = routed.where("open").join(bound, ["rep", "size"], "left").withColumn("bound", F.coalesce("bound", F.lit(float("inf"))))
+        found = found.union(search(asking.select("rep", "size", "centroid", "block", "part", "bound").mapInArrow(_visits(blocks, centres), _ROUTED)))
+    best = found.groupBy("rep", "size").agg(F.min(F.struct("cost", "tie", "nn_rep", "nn_size")).alias("b"))
+    return best.select("rep", "size", "b.*")
+
+
+def _by_number(blocks: list[tuple]) -> list[int]:
+    """The number of parts of every block from 0 on; 1 for those without clusters."""
+    parts = {b[0]: b[3] for b in blocks}
+    return [parts.get(i, 1) for i in range(max(parts) + 1)]
+
+
+def _reciprocal_pairs(live: DataFrame) -> DataFrame:
+    """The merges of a round: clusters that are each other's nearest neighbour."""
+    a, b = live.alias("a"), live.alias("b")
+    mutual = (
+        (F.col("a.nn_rep") == F.col("b.rep")) & (F.col("a.nn_size") == F.col("b.size"))
+        & (F.col("b.nn_rep") == F.col("a.rep")) & (F.col("b.nn_size") == F.col("a.size")) & (F.col("a.rep") < F.col("b.rep"))
     )
-    merges = pairs.select("*", F.col("a_rep").alias("rep"), (F.col("a_size") + F.col("b_size")).alias("size"))
-    members = merges.select(F.col("a_rep").alias("rep"), F.col("a_size").alias("size"), F.col("a_rep").alias("to_rep")).unionByName(
-        merges.select(F.col("b_rep").alias("rep"), F.col("b_size").alias("size"), F.col("a_rep").alias("to_rep"))
+    return a.join(b, mutual).select(
+        F.col("a.rep").alias("a_rep"), F.col("a.size").alias("a_size"), F.col("b.rep").alias("b_rep"), F.col("b.size").alias("b_size"),
+        F.col("a.cost").alias("cost"), F.col("a.rep").alias("rep"), (F.col("a.size") + F.col("b.size")).alias("size"),
     )
-    moved = live.join(members, ["rep", "size"])
-    weighted = moved.select(
-        "to_rep", "size", F.transform("centroid", lambda c: c * F.col("size").cast("double")).alias("wc")
+
+
+def _merge(live: DataFrame, merges: DataFrame, dim: int) -> DataFrame:
+    """The live clusters after ``merges``; those whose neighbour has merged are without one."""
+    merged = merges.selectExpr("a_rep AS rep", "a_size AS size", "a_rep AS to_rep").union(merges.selectExpr("b_rep", "b_size", "a_rep"))
+    lost = merged.selectExpr("rep AS nn_rep", "size AS nn_size", "true AS lost")
+    moved = live.join(merged, ["rep", "size"], "left").join(lost, ["nn_rep", "nn_size"], "left")
+    kept = [F.when(F.col("lost").isNull(), F.col(c)).alias(c) for c in ("cost", "nn_rep", "nn_size")]
+    stay = moved.where("to_rep IS NULL").select("rep", "size", "centroid", *kept)
+    total = F.sum("size").cast("double")
+    means = F.array(*[F.sum(F.col("centroid")[i] * F.col("size")) / total for i in range(dim)])
+    new = moved.where("to_rep IS NOT NULL").groupBy("to_rep").agg(F.sum("size").alias("size"), means.alias("centroid"))
+    nothing = [F.lit(None).cast(t).alias(c) for c, t in (("cost", "double"), ("nn_rep", "bigint"), ("nn_size", "bigint"))]
+    return stay.union(new.select(F.col("to_rep").alias("rep"), "size", "centroid", *nothing))
+
+
+def merge_equal_points(clusters: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Merges at cost 0 that join equal points one by one to the one with the smallest id, and the clusters left.
+
+    Clusters of more than one point are left alone.
+    """
+    points = clusters.where("size = 1")
+    groups = points.groupBy("centroid").agg(F.min("rep").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    groups = checkpointed(groups)
+    if not groups.head(1):
+        return clusters.sparkSession.createDataFrame([], MERGE_SCHEMA), clusters
+    equal = points.join(groups, "centroid").select("first", "rep")
+    ranked = checkpointed(global_rank(equal, [F.col("first"), F.col("rep")], "place", "first"))
+    merges = ranked.where("place > 1").selectExpr(
+        "first AS a_rep", "place - 1 AS a_size", "rep AS b_rep", "1L AS b_size", "0D AS cost", "first AS rep", "place AS size"
     )
-    dim_row = live.select(F.size("centroid")).first()
-    dim = 0 if dim_row is None else int(dim_row[0])
-    new_nodes = weighted.groupBy(F.col("to_rep").alias("rep")).agg(
-        F.sum("size").alias("size"),
-        F.array(*[F.sum(F.col("wc")[i]) for i in range(dim)]).alias("_s"),
-    ).select("rep", "size", F.transform("_s", lambda s: s / F.col("size").cast("double")).alias("centroid"))
-    stay = live.join(members.select("rep", "size"), ["rep", "size"], "left_anti")
-    return merges.select("a_rep", "a_size", "b_rep", "b_size", "cost", "rep", "size"), stay.unionByName(new_nodes)
+    rest = clusters.join(ranked.where("place > 1").select("rep"), "rep", "left_anti").join(groups.selectExpr("first AS rep", "n"), "rep", "left")
+    return merges, rest.select("rep", F.coalesce("n", "size").alias("size"), "centroid")
 
 
 def _nn_chain(reps: np.ndarray, sizes: np.ndarray, cents: np.ndarray) -> list[tuple]:
@@ -186,7 +281,7 @@ def _nn_chain(reps: np.ndarray, sizes: np.ndarray, cents: np.ndarray) -> list[tu
 def ward_tree(
     spark: SparkSession,
     clusters: DataFrame,
-    driver_bound: int = 512,
+    driver_bound: int = 1024,
     block_rows: int = 2048,
     work_dir: str | None = None,
 ) -> DataFrame:
@@ -196,29 +291,39 @@ def ward_tree(
     ``(merge_rank, cost, a_rep, a_size, b_rep, b_size, rep, size)``.
     """
     work = work_dir or scratch_path(spark, "ward")
-    merges_path = f"{work}/merges"
-    live = checkpointed(clusters.select("rep", "size", "centroid"))
-    n_live = live.count()
-    rounds = 0
+
+    def stored(table: DataFrame, name: str) -> DataFrame:
+        """Written and read again; unlike a checkpoint, this also frees the planner of the sizes it has guessed over all rounds."""
+        table.write.parquet(f"{work}/{name}")
+        return spark.read.schema(table.schema).parquet(f"{work}/{name}")
+
+    equal, clusters = merge_equal_points(checkpointed(clusters.select("rep", "size", "centroid")))
+    equal.write.parquet(f"{work}/merges/round=-1")
+    unknown = {"cost": "double", "nn_rep": "bigint", "nn_size": "bigint"}
+    live = stored(clusters.select("*", *[F.lit(None).cast(t).alias(c) for c, t in unknown.items()]), "start")
+    n_live, searched_all, rounds = live.count(), True, 0
+    dim = len(live.first()["centroid"]) if n_live else 0
     while n_live > driver_bound:
-        nn = nearest_neighbours(live, n_live, block_rows)
-        merges, live_next = _merge_round(live, checkpointed(nn))
-        merges.write.mode("append").parquet(merges_path)
-        live = checkpointed(live_next)
-        before, n_live = n_live, live.count()
-        if n_live >= before:
-            raise RuntimeError(f"no clusters merged in round {rounds}")
-        rounds += 1
-    rows = live.collect()
+        found = nearest_neighbours(live.withColumn("open", F.col("nn_rep").isNull()), n_live, block_rows).drop("tie")
+        new = {c: F.coalesce(F.col(f"f.{c}"), F.col(f"l.{c}")).alias(c) for c in unknown}
+        same = (F.col("l.rep") == F.col("f.rep")) & (F.col("l.size") == F.col("f.size"))
+        live = stored(live.alias("l").join(found.alias("f"), same, "left").select("l.rep", "l.size", "l.centroid", *new.values()), f"searched-{rounds}")
+        merges = stored(_reciprocal_pairs(live), f"merges/round={rounds}")
+        live, before, rounds = stored(_merge(live, merges, dim), f"merged-{rounds}"), n_live, rounds + 1
+        n_live = live.count()
+        if n_live == before:  # kept neighbours of equal cost can go round in circles, new ones cannot
+            if searched_all:
+                raise RuntimeError("no clusters merged; are there coordinates that are not finite?")
+            live = live.select("rep", "size", "centroid", *[F.lit(None).cast(t).alias(c) for c, t in unknown.items()])
+        searched_all = n_live == before
+    rows = live.select("rep", "size", "centroid").collect()
     if len(rows) > 1:
-        final = _nn_chain(
-            np.array([r[0] for r in rows]), np.array([r[1] for r in rows]), np.array([r[2] for r in rows])
-        )
-        spark.createDataFrame(final, MERGE_SCHEMA).write.mode("append").parquet(merges_path)
-    if not rounds and len(rows) < 2:  # nothing was merged, so nothing was written
-        return spark.createDataFrame([], "merge_rank int, " + MERGE_SCHEMA)
-    all_merges = spark.read.schema(MERGE_SCHEMA).parquet(merges_path)
-    ranked = global_rank(all_merges, [F.col("cost"), F.col("size"), F.col("rep")], "merge_rank")
+        final = _nn_chain(*(np.array([r[i] for r in rows]) for i in range(3)))
+        spark.createDataFrame(final, MERGE_SCHEMA).write.parquet(f"{work}/merges/round={rounds}")
+    all_merges = spark.read.schema(MERGE_SCHEMA).parquet(f"{work}/merges").select(equal.columns)
+    # Equal points by id; among other equal costs, smaller clusters first, as larger ones may consist of them.
+    order = [F.col("cost"), F.when(F.col("cost") == 0, F.col("rep")), F.col("size"), F.col("rep")]
+    ranked = global_rank(all_merges, order, "merge_rank")
     return ranked.withColumn("merge_rank", F.col("merge_rank").cast("int"))
 
 

@@ -35,6 +35,13 @@ def ward_merge_costs(spark: SparkSession, base: str) -> DataFrame:
     return merges.select("merge_rank", "cost", F.col("size").alias("merged_size"))
 
 
+def ward_merge_tree(spark: SparkSession, base: str) -> DataFrame:
+    """Every merge of the Ward tree of small-subset tracks with both its children, named by smallest track and size."""
+    points, _ = small_subset_vectors(spark, base)
+    _, merges = _tree(spark, points)
+    return merges.selectExpr("merge_rank", "cost", "a_rep AS left_track_id", "a_size AS left_size", "b_rep AS right_track_id", "b_size AS right_size")
+
+
 def ward_cluster_labels(spark: SparkSession, base: str, k: int = 11) -> DataFrame:
     """The Ward cut of small-subset tracks into ``k`` clusters (capped at the number of points)."""
     points, _ = small_subset_vectors(spark, base)

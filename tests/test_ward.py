@@ -68,6 +68,40 @@ def test_equals_sequential_ward(spark, bound):
             assert len({by_k[k - 1][p] for p in members}) == 1
 
 
+def _rounds(monkeypatch):
+    """Counts the rounds that run on Spark."""
+    seen, pairs = [], W._reciprocal_pairs
+    monkeypatch.setattr(W, "_reciprocal_pairs", lambda live: seen.append(1) or pairs(live))
+    return seen
+
+
+def test_equal_points_need_no_rounds_and_grow_from_the_smallest_id(spark, monkeypatch):
+    rounds = _rounds(monkeypatch)
+    points = [[1.0, 2.0]] * 1000 + [[3.0, 2.0], [3.0, 2.0]]
+    merges = W.ward_tree(spark, _clusters(spark, points), driver_bound=5).orderBy("merge_rank").collect()
+    assert not rounds
+    assert [(r.a_rep, r.a_size, r.b_rep, r.b_size, r.cost) for r in merges[:1000]] == [(0, i, i, 1, 0.0) for i in range(1, 1000)] + [(1000, 1, 1001, 1, 0.0)]
+    assert merges[-1].size == 1002 and merges[-1].cost == pytest.approx(1000 * 2 / 1002 * 4)
+
+
+def test_evenly_spaced_points_merge_many_at_a_time(spark, monkeypatch):
+    rounds = _rounds(monkeypatch)
+    merges = W.ward_tree(spark, _clusters(spark, [[float(i)] for i in range(200)]), driver_bound=20, block_rows=60)
+    assert merges.count() == 199 and len(rounds) <= 12
+
+
+def test_nearly_equal_points_far_from_the_origin(spark):
+    rng = np.random.default_rng(2)
+    pts = np.vstack([c + rng.normal(scale=1e-4, size=(14, 3)) for c in ([1e4, 1e4, -1e4], [-1e4, 1e4, 1e4])])
+    expected, cuts = _naive(pts)
+    clusters = _clusters(spark, pts)
+    merges = W.ward_tree(spark, clusters, driver_bound=4, block_rows=9).checkpoint()
+    got = merges.orderBy("merge_rank").collect()
+    assert np.allclose([r["cost"] for r in got], [c for c, _ in expected], rtol=1e-6) and [r["size"] for r in got] == [n for _, n in expected]
+    labels = W.cut_labels(spark, clusters, merges, [3]).collect()
+    assert {r["rep"]: r["cluster_id"] for r in labels} == cuts[3]
+
+
 def test_micro_cluster_sweep_covers_every_point(spark):
     from pyspark.sql import functions as F
 
