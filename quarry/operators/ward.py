@@ -29,8 +29,6 @@ numbered by their smallest point id, which is their ``rep``.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -38,20 +36,15 @@ from pyspark.sql import functions as F
 
 from quarry.functions.ranking import global_rank
 from quarry.functions.vectors import dim_aggs
+from quarry.operators.blocks import close_candidates, search_blocks
 from quarry.session import checkpointed, scratch_path
 
 MERGE_SCHEMA = (
     "a_rep bigint, a_size bigint, b_rep bigint, b_size bigint, cost double, rep bigint, size bigint"
 )
-_BLOCKED = "rep bigint, size bigint, centroid array<double>, open boolean, block int, radius double"
-_ROUTED = "block int, part int, visitor boolean, rep bigint, size bigint, centroid array<double>"
 _NEIGHBOUR = "rep bigint, size bigint, cost double, tie bigint, nn_rep bigint, nn_size bigint"
 
 
-def _vectors(column: pa.Array) -> np.ndarray:
-    return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
-
-
 def _pair_order(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """A number for each pair of clusters that does not depend on which of them comes first."""
     with np.errstate(over="ignore"):
@@ -60,90 +53,16 @@ def _pair_order(a: np.ndarray, b: np.ndarray) -> np.ndarray:
         return ((mixed ^ mixed >> np.uint64(31)) * np.uint64(0x94D049BB133111EB) >> np.uint64(1)).astype(np.int64)
 
 
-def _nearest(rep, size, centroid, other_rep, other_size, other_centroid) -> tuple[np.ndarray, ...]:
-    """For each cluster that has one: its row, the nearest other cluster's row, their cost and pair order.
-
-    Distances from dot products pick the candidates; those within their rounding error are computed exactly.
-    """
-    centre = other_centroid.mean(axis=0)
-    x, y = centroid - centre, other_centroid - centre
-    xx, yy = (x * x).sum(1)[:, None], (y * y).sum(1)[None, :]
+def _nearest(rep, size, centroid, other_rep, other_size, other_centroid) -> pa.RecordBatch:
+    """For each cluster the nearest other one, if there is any."""
     weight = size[:, None] * other_size[None, :] / (size[:, None] + other_size[None, :])
-    cost = weight * (xx + yy - 2 * (x @ y.T))
-    error = weight * (xx + yy) * (4 * (x.shape[1] + 4) * np.finfo(float).eps)
-    cost[rep[:, None] == other_rep[None, :]] = np.inf
-    i, j = np.nonzero((cost - error <= (cost + error).min(axis=1, keepdims=True)) & np.isfinite(cost))
-    exact = np.empty(len(i))
-    for k in range(0, len(i), 65_536):
-        at = slice(k, k + 65_536)
-        exact[at] = weight[i[at], j[at]] * ((centroid[i[at]] - other_centroid[j[at]]) ** 2).sum(1)
+    i, j, cost = close_candidates(centroid, other_centroid, weight, rep[:, None] != other_rep[None, :])
     tie = _pair_order(rep[i], other_rep[j])
-    order = np.lexsort((tie, exact, i))
+    order = np.lexsort((tie, cost, i))
     first = order[np.r_[True, np.diff(i[order]) > 0][: len(order)]]
-    return i[first], j[first], exact[first], tie[first]
-
-
-def _search_block():
-    """The nearest cluster of a part of a block for each visitor; the part's own clusters come first."""
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, own = [], None
-        for batch in batches:
-            visitors = int(np.searchsorted(batch["visitor"].to_numpy(zero_copy_only=False), True))
-            held += [batch.slice(0, visitors)] if visitors else []
-            if visitors == batch.num_rows or not held:
-                continue
-            if own is None:
-                table = pa.Table.from_batches(held).combine_chunks()
-                own = table["rep"].to_numpy(), table["size"].to_numpy(), _vectors(table["centroid"].combine_chunks())
-            for k in range(visitors, batch.num_rows, 512):
-                part = batch.slice(k, 512)
-                rep, size = part["rep"].to_numpy(), part["size"].to_numpy()
-                i, j, cost, tie = _nearest(rep, size, _vectors(part["centroid"]), *own)
-                columns = [rep[i], size[i], cost, tie, own[0][j], own[1][j]]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["rep", "size", "cost", "tie", "nn_rep", "nn_size"])
-
-    return search
-
-
-def _in_blocks(centres: np.ndarray):
-    """Adds the nearest of ``centres`` and the distance to it."""
-
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in (batch.slice(k, 512) for k in range(0, batch.num_rows, 512)):
-                x = _vectors(part["centroid"])
-                middle = centres.mean(axis=0)
-                far = ((centres - middle) ** 2).sum(1) - 2 * (x - middle) @ (centres - middle).T
-                block = far.argmin(axis=1)
-                radius = np.sqrt(((x - centres[block]) ** 2).sum(1))
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(block.astype(np.int32)), pa.array(radius)], names=[*part.schema.names, "block", "radius"])
-
-    return place
-
-
-def _visits(blocks: list[tuple], centres: np.ndarray):
-    """Sends each cluster with the cost ``bound`` to all parts of other blocks that may hold a nearer one."""
-    number, radius, least_size, parts = (np.array(c) for c in zip(*blocks))
-
-    def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in (batch.slice(k, 64) for k in range(0, batch.num_rows, 64)):
-                x, size = _vectors(part["centroid"]), part["size"].to_numpy()[:, None]
-                far = np.sqrt(((x[:, None, :] - centres[number][None, :, :]) ** 2).sum(2))
-                gap = np.maximum(far * (1 - 1e-9) - radius * (1 + 1e-9), 0)
-                may = size * least_size / (size + least_size) * gap**2 <= part["bound"].to_numpy()[:, None]
-                i, j = np.nonzero(may)
-                copy = np.repeat(np.arange(len(i)), parts[j])
-                to = np.arange(len(copy)) - np.repeat(np.cumsum(parts[j]) - parts[j], parts[j])
-                i, j = i[copy], j[copy]
-                away = (number[j] != part["block"].to_numpy()[i]) | (to != part["part"].to_numpy()[i])
-                i, j, to = i[away], j[away], to[away]
-                kept = part.select(["rep", "size", "centroid"]).take(pa.array(i))
-                columns = [pa.array(number[j], pa.int32()), pa.array(to, pa.int32()), pa.array(np.ones(len(i), bool)), *kept.columns]
-                yield pa.RecordBatch.from_arrays(columns, names=["block", "part", "visitor", "rep", "size", "centroid"])
-
-    return visit
+    i, j = i[first], j[first]
+    columns = [rep[i], size[i], cost[first], tie[first], other_rep[j], other_size[j]]
+    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["rep", "size", "cost", "tie", "nn_rep", "nn_size"])
 
 
 def nearest_neighbours(live: DataFrame, n_live: int, block_rows: int = 2048) -> DataFrame:
@@ -151,44 +70,11 @@ def nearest_neighbours(live: DataFrame, n_live: int, block_rows: int = 2048) ->
 
     ``live`` has ``rep, size, centroid, open``. Among equal costs the least ``tie`` counts.
     """
-    routed = live.select(F.lit(0).alias("block"), F.lit(0).alias("part"), "rep", "size", "centroid", "open")
-    blocks, centres = [], None
-    if n_live > block_rows:
-        share = F.pmod(F.xxhash64("rep", "size"), F.lit(1_000_000_000)) < 1_000_000_000 // block_rows
-        chosen = live.where(share).select("centroid").toArrow()
-        if chosen.num_rows > 1:
-            centres = _vectors(chosen["centroid"].combine_chunks())
-            placed = checkpointed(live.select("rep", "size", "centroid", "open").mapInArrow(_in_blocks(centres), _BLOCKED))
-        else:
-            placed = live.select("rep", "size", "centroid", "open", F.lit(0).alias("block"), F.lit(float("inf")).alias("radius"))
-            centres = np.zeros((1, len(live.first()["centroid"])))
-        stats = placed.groupBy("block").agg(F.max("radius"), F.min("size"), F.ceil(F.count(F.lit(1)) / block_rows).cast("int"))
-        blocks = sorted(tuple(r) for r in stats.collect())
-        parts = F.element_at(F.array(*[F.lit(n) for n in _by_number(blocks)]), F.col("block") + 1)
-        part = F.pmod(F.xxhash64("rep"), parts).cast("int")
-        routed = placed.select("block", part.alias("part"), "rep", "size", "centroid", "open")
-
-    def search(visitors: DataFrame) -> DataFrame:
-        members = routed.select("block", "part", F.lit(False).alias("visitor"), "rep", "size", "centroid")
-        together = members.union(visitors).repartition("block", "part").sortWithinPartitions("block", "part", "visitor")
-        return together.groupBy("block", "part").applyInArrow(_search_block(), _NEIGHBOUR)
-
-    found = search(routed.where("open").select("block", "part", F.lit(True), "rep", "size", "centroid"))
-    if blocks:
-        found = checkpointed(found)
-        bound = found.select("rep", "size", F.col("cost").alias("bound"))
-        asking = routed.where("open").join(bound, ["rep", "size"], "left").withColumn("bound", F.coalesce("bound", F.lit(float("inf"))))
-        found = found.union(search(asking.select("rep", "size", "centroid", "block", "part", "bound").mapInArrow(_visits(blocks, centres), _ROUTED)))
+    found = search_blocks(live, n_live, block_rows, _nearest, _NEIGHBOUR, F.col("cost"))
     best = found.groupBy("rep", "size").agg(F.min(F.struct("cost", "tie", "nn_rep", "nn_size")).alias("b"))
     return best.select("rep", "size", "b.*")
 
 
-def _by_number(blocks: list[tuple]) -> list[int]:
-    """The number of parts of every block from 0 on; 1 for those without clusters."""
-    parts = {b[0]: b[3] for b in blocks}
-    return [parts.get(i, 1) for i in range(max(parts) + 1)]
-
-
 def _reciprocal_pairs(live: DataFrame) -> DataFrame:
     """The merges of a round: clusters that are each other's nearest neighbour."""
     a, b = live.alias("a"), live.alias("b")

@@ -16,6 +16,7 @@ from quarry.operators import quality as Q
 from quarry.operators import summaries as S
 from quarry.operators.summaries import split_by_cluster_size
 from quarry.operators.batches import sample_points, split_batches
+from quarry.operators.neighbours import nearest_points
 from quarry.plans.tables import table_path
 from quarry.sources.features import read_feature_vectors, read_mean_features, restrict_to
 from quarry.sources.members import member_pairs, read_member_table
@@ -258,3 +259,16 @@ def small_cluster_split(spark: SparkSession, base: str, max_small: int = 3) -> D
     """Member rows flagged by whether their cluster has at most ``max_small`` members."""
     assigned, _ = assigned_points(spark, base)
     return split_by_cluster_size(assigned, max_small).select("cluster_id", "track_id", "cluster_size", "small")
+
+
+SIMILAR_TRACKS_SQL = f"""
+WITH v AS (SELECT track_id, {_vec_sql()} AS x FROM features),
+pairs AS (SELECT a.track_id, b.track_id AS neighbour_id, list_distance(a.x, b.x) AS distance FROM v a JOIN v b ON a.track_id <> b.track_id),
+ranked AS (SELECT track_id, (row_number() OVER (PARTITION BY track_id ORDER BY distance, neighbour_id))::INTEGER AS rank, neighbour_id, distance FROM pairs)
+SELECT * FROM ranked WHERE rank <= 10
+"""
+
+
+def similar_tracks(spark: SparkSession, base: str, top_n: int = 10) -> DataFrame:
+    """The ``top_n`` tracks whose mean features are nearest to those of each track."""
+    return nearest_points(track_feature_vectors(spark, base), top_n)

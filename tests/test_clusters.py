@@ -109,6 +109,7 @@ def test_multiheader_csv_quoted_newline(spark, tmp_path):
 
 
 SQL_CASES = [
+    (clusters.similar_tracks, clusters.SIMILAR_TRACKS_SQL),
     (clusters.mean_feature_columns, clusters.MEAN_FEATURE_COLUMNS_SQL),
     (clusters.track_feature_vectors, clusters.TRACK_FEATURE_VECTORS_SQL),
     (clusters.small_subset_tracks, clusters.SMALL_SUBSET_TRACKS_SQL),
