@@ -10,6 +10,11 @@ from pyspark.sql import functions as F
 _DERIVED = "__derived__"
 
 
+def all_columns(df: DataFrame) -> list[Column]:
+    """The columns of ``df`` by name, whatever characters the names have."""
+    return [F.col("`" + name.replace("`", "``") + "`") for name in df.columns]
+
+
 def let(value: Column, body) -> Column:
     """``body(value)`` with ``value`` evaluated once per row, also when ``body`` uses it inside lambdas."""
     return F.transform(F.array(value), body)[0]

@@ -18,6 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarry.llm.columns import all_columns
 from quarry.session import checkpointed
 
 # Lower-cases A-Z and turns every other ASCII character but a-z and digits into a space.
@@ -234,6 +235,6 @@ def remove_passages(docs: DataFrame, items: DataFrame, window: int = 10, max_cov
     From the others the hit words are cut. Texts without a hit stay as they are.
     """
     names = docs.columns
-    inner = docs.select(F.struct(*names).alias("doc"), F.col("text"))
+    inner = docs.select(F.struct(*all_columns(docs)).alias("doc"), F.col("text"))
     matched = with_matches(inner, items, window, rest="rest").where(F.col("n_hit") <= max_coverage * F.col("n_words"))
     return matched.select(*[F.col("rest").alias(c) if c == "text" else F.col("doc")[c].alias(c) for c in names])

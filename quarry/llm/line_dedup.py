@@ -8,8 +8,9 @@ sizes, by how many words can still follow, and by a parity sketch of the two set
 Only lines with a pair that passes all filters are compared word by word.
 
 The rarity of words comes from a table of fixed size that counts all words of the corpus
-by a hash; any fixed order of words gives the same matches. Words are compared by 38 bits
-of their hashes, which errs in fewer than one of a billion comparisons of lines.
+by a hash; any fixed order of words gives the same matches. Equal sets of words are found by
+128 bits made of whole 64-bit hashes of their words. When different sets are compared, 38 bits
+of each hash tell words apart, which errs in fewer than one of a billion comparisons.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.columns import text_slices
+from quarry.llm.columns import all_columns, text_slices
 from quarry.llm.storage import releasing_shuffles
 from quarry.llm.tiles import grouped_tables, in_tiles
 from quarry.session import checkpointed
@@ -108,18 +109,23 @@ class _Lines:
         magnitude = np.frexp(rarity.astype(float))[1].astype(np.uint64) << np.uint64(HASH_BITS)
         words = magnitude[slot] | hashes >> np.uint64(64 - HASH_BITS)
         if firsts[-1] < 1 << 64 - WORD_BITS:  # a line's number and a word's fit into one integer
-            both = np.sort(line.astype(np.uint64) << np.uint64(WORD_BITS) | words)
-            line, words = (both >> np.uint64(WORD_BITS)).astype(np.int64), both & np.uint64((1 << WORD_BITS) - 1)
+            order = np.argsort(line.astype(np.uint64) << np.uint64(WORD_BITS) | words)
         else:
             order = np.lexsort((words, line))
-            line, words = line[order], words[order]
-        new = np.r_[True, (words[1:] != words[:-1]) | (line[1:] != line[:-1])][: len(words)]
-        line, self.words = line[new], words[new]
+        line, words, hashes = line[order], words[order], hashes[order]
+        same = (words[1:] == words[:-1]) & (line[1:] == line[:-1])
+        if (same & (hashes[1:] != hashes[:-1])).any():  # different words with the same number must not stand mixed
+            order = np.lexsort((hashes, words, line))
+            hashes = hashes[order]
+            same &= hashes[1:] == hashes[:-1]
+        new = np.r_[True, ~same][: len(words)]
+        line, self.words, hashes = line[new], words[new], hashes[new]
         self.starts = np.flatnonzero(np.r_[True, line[1:] != line[:-1]][: len(line)])
         self.sizes = np.diff(np.r_[self.starts, len(line)])
         self.text = np.searchsorted(firsts, line[self.starts], side="right") - 1
         self.line = line[self.starts] - firsts[self.text]
-        self.names = np.add.reduceat(_mix(_mix(self.words)), self.starts).view(np.int64) if len(line) else np.zeros(0, np.int64)
+        total = lambda mixed: np.add.reduceat(mixed, self.starts).view(np.int64) if len(line) else np.zeros(0, np.int64)
+        self.names, self.checks = total(_mix(hashes)), total(_mix(hashes ^ np.uint64(_BASE)))
 
     def only(self, chosen: np.ndarray) -> None:
         """Forget the other lines."""
@@ -127,7 +133,8 @@ class _Lines:
         ends = np.cumsum(sizes)
         self.words = self.words[np.repeat(self.starts[chosen] - (ends - sizes), sizes) + np.arange(int(sizes.sum()))]
         self.starts, self.sizes = ends - sizes, sizes
-        self.text, self.line, self.names = self.text[chosen], self.line[chosen], self.names[chosen]
+        self.text, self.line = self.text[chosen], self.line[chosen]
+        self.names, self.checks = self.names[chosen], self.checks[chosen]
 
     def prefixes(self, similarity: float) -> pa.Array:
         """The words under which a line can meet a different one that matches it; none if no such line can exist."""
@@ -139,7 +146,7 @@ class _Lines:
 
 
 def _line_rows(docs: DataFrame, rarity, similarity: float, wanted=None) -> DataFrame:
-    """One row per line with words: its place, the name of its word set, and what the filters need.
+    """One row per line with words: its place, the name of its word set (``name`` and ``check``), and what the filters need.
 
     With ``wanted`` (a broadcast bit set of names) there are only lines whose bit is set, with all their words.
     """
@@ -158,6 +165,7 @@ def _line_rows(docs: DataFrame, rarity, similarity: float, wanted=None) -> DataF
                     "row": own.column(1).take(pa.array(lines.text)),
                     "line": pa.array(lines.line.astype(np.int32)),
                     "name": pa.array(lines.names),
+                    "check": pa.array(lines.checks),
                     "size": pa.array(lines.sizes.astype(np.int32)),
                     "prefix": lines.prefixes(similarity),
                 }
@@ -171,7 +179,7 @@ def _line_rows(docs: DataFrame, rarity, similarity: float, wanted=None) -> DataF
 
     extra = "p0 long, p1 long" if wanted is None else "words binary"
     keyed = docs.select("doc_id", F.xxhash64("text").alias("row"), "text")
-    return keyed.mapInArrow(rows, f"doc_id long, row long, line int, name long, size int, prefix array<long>, {extra}")
+    return keyed.mapInArrow(rows, f"doc_id long, row long, line int, name long, check long, size int, prefix array<long>, {extra}")
 
 
 def _slot(names: np.ndarray) -> np.ndarray:
@@ -231,12 +239,12 @@ def _candidates(lines: DataFrame, rarity: np.ndarray, similarity: float, limit:
 
 
 def _later_matches(lines: DataFrame, rarity: np.ndarray, similarity: float, limit: int) -> DataFrame:
-    """The names of lines that match a line of other words which comes first."""
+    """``name`` and ``check`` of lines that match a line of other words which comes first."""
 
     def verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for t in grouped_tables(batches, "tile", rows=5_000):
             found, tile, group = [], None, []
-            rows = t.select(["tile", "first", "name", "words"]).to_pylist()
+            rows = t.select(["tile", "first", "name", "check", "words"]).to_pylist()
             rows.sort(key=lambda r: (r["tile"], r["first"]["doc_id"] is not None, *(r["first"][c] or 0 for c in ("doc_id", "row", "line"))))
             for r in rows:
                 if r["tile"] != tile:
@@ -245,12 +253,12 @@ def _later_matches(lines: DataFrame, rarity: np.ndarray, similarity: float, limi
                 for earlier in group:
                     shared = (1 + similarity) * len(words & earlier) + 1e-9
                     if shared >= similarity * (len(words) + len(earlier)) and words != earlier:
-                        found.append(r["name"])
+                        found.append((r["name"], r["check"]))
                         break
                 group.append(words)
-            yield pa.RecordBatch.from_pydict({"name": pa.array(found, pa.int64())})
+            yield pa.RecordBatch.from_pydict({c: pa.array([f[i] for f in found], pa.int64()) for i, c in enumerate(("name", "check"))})
 
-    return _meetings(lines, ["first", "words"], rarity, limit).mapInArrow(verified, "name long").distinct()
+    return _meetings(lines, ["check", "first", "words"], rarity, limit).mapInArrow(verified, "name long, check long").distinct()
 
 
 def surviving_lines(docs: DataFrame, similarity: float = 0.8, limit: int = 20_000) -> DataFrame:
@@ -263,14 +271,14 @@ def surviving_lines(docs: DataFrame, similarity: float = 0.8, limit: int = 20_00
     rarity = word_rarity(docs)
     shared = context.broadcast(rarity)
     first = F.min(F.struct("doc_id", "row", "line")).alias("first")
-    per_set = lambda rows, *more: rows.groupBy("name").agg(first, *[F.any_value(c).alias(c) for c in ("size", "prefix", *more)])
+    per_set = lambda rows, *more: rows.groupBy("name", "check").agg(first, *[F.any_value(c).alias(c) for c in ("size", "prefix", *more)])
     with releasing_shuffles(docs.sparkSession):
         lines = checkpointed(per_set(_line_rows(docs, shared, similarity), "p0", "p1"))
         candidates = checkpointed(_candidates(lines, rarity, similarity, limit))
         wanted = context.broadcast(_bit_set(candidates))
         again = checkpointed(per_set(_line_rows(docs, shared, similarity, wanted), "words"))
         later = checkpointed(_later_matches(again, rarity, similarity, limit))
-    return lines.select("name", "first").join(later, "name", "left_anti").select("first.*")
+    return lines.select("name", "check", "first").join(later, ["name", "check"], "left_anti").select("first.*")
 
 
 def dedup_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
@@ -281,9 +289,12 @@ def dedup_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     and all other columns stay as they are. Every document stays, though a later copy may
     have no line left. Rows with the same ``doc_id`` and text are one document.
     """
-    kept = surviving_lines(docs, similarity).groupBy("doc_id", "row").agg(F.collect_list("line").alias("__kept__"))
-    kept = kept.select(F.col("doc_id").alias("__id__"), F.col("row").alias("__row__"), "__kept__")
+    kept = surviving_lines(docs, similarity).groupBy("doc_id", "row").agg(F.sort_array(F.collect_list("line")).alias("lines"))
+    # One byte per line, up to the last that stays: "1" if it does.
+    gap = F.transform("lines", lambda at, i: F.concat(F.repeat(F.lit("0"), at - F.when(i > 0, F.get("lines", i - 1)).otherwise(-1) - 1), F.lit("1")))
+    kept = kept.select(F.col("doc_id").alias("__id__"), F.col("row").alias("__row__"), F.array_join(gap, "").cast("binary").alias("__kept__"))
     joined = docs.join(kept, F.col("doc_id").eqNullSafe(F.col("__id__")) & (F.xxhash64("text") == F.col("__row__")), "left")
-    stays = lambda line, i: ~line.rlike(r"[^\x20\t-\r]") | F.coalesce(F.array_contains("__kept__", i), F.lit(False))
+    marked = lambda i: F.coalesce(F.substring(F.col("__kept__"), i + 1, F.lit(1)) == F.lit(b"1"), F.lit(False))
+    stays = lambda line, i: ~line.rlike(r"[^\x20\t-\r]") | marked(i)
     text = F.array_join(F.filter(F.split("text", "\n"), stays), "\n")
-    return joined.withColumn("text", text).select(docs.columns)
+    return joined.withColumn("text", text).select(all_columns(docs))

@@ -20,6 +20,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarry.llm.columns import all_columns
 from quarry.llm.components import components
 from quarry.llm.tiles import grouped_tables, in_tiles
 from quarry.session import checkpointed
@@ -208,4 +209,4 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = 4, radius: int = 4) ->
     distinct = checkpointed(printed.groupBy("fingerprint").agg(F.min("row").alias("first")))
     kept = _with_roots(distinct, radius).groupBy("root").agg(F.min("first").alias("first")).select("first.__key__")
     later = printed.select("row.__key__").join(kept, "__key__", "left_anti")
-    return keyed.join(later, "__key__", "left_anti").select(docs.columns)
+    return keyed.join(later, "__key__", "left_anti").select(all_columns(docs))

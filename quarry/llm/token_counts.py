@@ -2,8 +2,8 @@
 
 Texts are cut into words with the spaces before them, which such vocabularies never join.
 All new words of a batch lie in one ragged array of symbols. In every step each word
-merges its best-ranked pair of neighbours, all words at once, until no pair of any word
-is in the vocabulary. What counts is the number of symbols that survive.
+merges its best-ranked pair of neighbours wherever it stands, all words at once, until no
+pair of any word is in the vocabulary. What counts is the number of symbols that survive.
 """
 
 from __future__ import annotations
@@ -19,7 +19,6 @@ from quarry.llm.columns import text_slices
 from quarry.llm.pieces import PieceTable
 
 SPACE = "▁"  # stands for a space in vocabularies of the sentencepiece library
-LONG_WORD = 300
 NO_PAIR = np.iinfo(np.int64).max
 
 
@@ -27,7 +26,7 @@ class MergeTable:
     """The pairs of symbols that a vocabulary joins, their ranks and results."""
 
     def __init__(self, path: str):
-        from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
+        from sentencepiece import sentencepiece_model_pb2
 
         model = sentencepiece_model_pb2.ModelProto()
         with open(path, "rb") as f:
@@ -39,7 +38,6 @@ class MergeTable:
             raise ValueError("only plain byte-pair models with byte fallback are supported")
         if any(SPACE in p.piece.lstrip(SPACE) for p in normal):
             raise ValueError("the vocabulary has pieces that span words")
-        self.library = SentencePieceProcessor(model_file=path)
         scores = {p.piece: p.score for p in normal}
         # Every character of the vocabulary is a symbol, also one that is no piece of its own.
         self.symbols = {s: i for i, s in enumerate(dict.fromkeys([*scores, *(c for p in scores for c in p)]))}
@@ -63,18 +61,6 @@ class MergeTable:
 
     def count(self, words: list[str]) -> np.ndarray:
         """The number of tokens of each word (spaces already written as in the vocabulary)."""
-        counts = np.zeros(len(words), dtype=np.int64)
-        short = []
-        for i, w in enumerate(words):
-            if len(w) > LONG_WORD:  # one merge a step would take too many steps; the library returns the same
-                counts[i] = len(self.library.encode(w[1:].replace(SPACE, " "), num_threads=1))
-            elif w:
-                short.append(i)
-        if short:
-            counts[short] = self._count_short([words[i] for i in short])
-        return counts
-
-    def _count_short(self, words: list[str]) -> np.ndarray:
         symbol_of = self.symbols.get
         lengths = np.fromiter(map(len, words), dtype=np.int64, count=len(words))
         # Characters outside the vocabulary are negative: minus their UTF-8 length.
@@ -84,13 +70,12 @@ class MergeTable:
         rank, result = self._pairs(symbols, word)
         while len(symbols):
             starts = np.flatnonzero(np.r_[True, word[1:] != word[:-1]])
-            best = np.minimum.reduceat(np.where(rank == NO_PAIR, NO_PAIR, rank * len(symbols) + np.arange(len(symbols))), starts)
-            sizes = np.diff(np.r_[starts, len(symbols)])
-            done = np.repeat(best == NO_PAIR, sizes)
+            best = np.repeat(np.minimum.reduceat(rank, starts), np.diff(np.r_[starts, len(symbols)]))
+            done = best == NO_PAIR
             if done.any():  # nothing left to merge in these words: count their symbols and drop them
                 left = symbols[done]
                 np.add.at(tokens, word[done], np.where(left < 0, -left, self.tokens[left]))
-            at = best[best != NO_PAIR] % max(1, len(symbols))
+            at = self._merged_together(symbols, word, rank, result, np.flatnonzero((rank == best) & ~done))
             symbols[at] = result[at]
             keep = ~done
             keep[at + 1] = False
@@ -101,6 +86,26 @@ class MergeTable:
             rank[touched], result[touched] = self._pairs_at(symbols, word, touched)
         return tokens
 
+    def _merged_together(self, symbols: np.ndarray, word: np.ndarray, rank: np.ndarray, result: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """Of the places of each word's best pair, those that merging from left to right, one by one, would reach.
+
+        Of overlapping places every second one is left out. The first merge that makes a pair of
+        the same or a better rank is the last of its word, as that pair comes next.
+        """
+        run = np.r_[True, np.diff(at) > 1][: len(at)]
+        at = at[(at - np.maximum.accumulate(np.where(run, at, 0))) % 2 == 0]
+        if len(at) < 2 or not (word[at][1:] == word[at][:-1]).any():
+            return at
+        merged, own = result[at], word[at]
+        beside = np.r_[False, np.diff(at) == 2]  # the place before is merged as well
+        before, after = np.maximum(at - 1, 0), np.minimum(at + 2, len(symbols) - 1)
+        left = np.where(beside, np.r_[0, merged[:-1]], symbols[before])
+        joins_left = (word[before] == own) & (at > 0) & (self.find(left, merged)[0] <= rank[at])
+        joins_right = (word[after] == own) & (at + 2 < len(symbols)) & (self.find(merged, symbols[after])[0] <= rank[at])
+        stops = np.cumsum(joins_left | joins_right)
+        stops -= joins_left | joins_right  # such merges further left
+        return at[stops == stops[np.searchsorted(own, own)]]
+
     def _pairs(self, symbols: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         return self._pairs_at(symbols, word, np.arange(len(symbols)))
 
@@ -134,8 +139,8 @@ class TokenCounter:
 
         def encode(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
             # A word stands for itself after one space; a run of spaces at the end of a text for itself.
-            counts = np.concatenate([merges.count([w if w.strip(SPACE) == "" else SPACE + w for w in words[i : i + 20_000]]) for i in range(0, len(words), 20_000)])
-            return np.zeros(0, dtype=np.int32), counts
+            parts = text_slices((w if w.strip(SPACE) == "" else SPACE + w for w in words), 200_000)
+            return np.zeros(0, dtype=np.int32), np.concatenate([merges.count(part) for part in parts])
 
         self._table = PieceTable(encode)
 

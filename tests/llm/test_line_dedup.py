@@ -68,3 +68,15 @@ def test_repeated_rows_null_ids_and_empty_table(spark):
     df = spark.createDataFrame(rows, "doc_id long, text string")
     assert sorted((r.doc_id or 0, r.text) for r in dedup_lines(df).collect()) == [(0, "d e f"), (2, "a b c"), (2, "a b c"), (3, "g")]
     assert dedup_lines(df.limit(0)).count() == 0
+
+
+def test_different_short_lines_all_stay(spark):
+    docs = spark.range(4000).selectExpr("id AS doc_id", "concat_ws('\\n', transform(sequence(id * 1000, id * 1000 + 999), x -> hex(x * 7919))) AS text")
+    assert dedup_lines(docs).selectExpr("sum(size(split(text, '\\n')))").first()[0] == 4_000_000
+
+
+def test_a_text_of_many_lines_and_column_names_with_dots(spark):
+    text = "\n".join(f"{i} {i * i}" if i % 3 else "same words" for i in range(200_000))
+    docs = spark.createDataFrame([(1, text, "x", "y")], "doc_id long, text string, `meta.lang` string, `a``b` string")
+    (got,) = dedup_lines(docs).collect()
+    assert got[1].split("\n") == [line for i, line in enumerate(text.split("\n")) if i % 3 or not i] and (got[2], got[3]) == ("x", "y")

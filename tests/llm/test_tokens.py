@@ -126,3 +126,12 @@ def test_two_pieces_replace_the_smallest_when_they_fill_the_gap_better():
     lengths = rng.integers(1, 101, 3000)
     sequence, offset = pack(lengths, 100)
     assert np.bincount(sequence, lengths).max() <= 100 and sequence.max() + 1 <= 1.005 * fewest_sequences(lengths, 100)
+
+
+def test_counts_of_very_long_words_equal_the_library(spark):
+    path, rng = os.path.join(VOCABULARIES, "piece_bpe_32k.model"), np.random.default_rng(3)
+    parts = ["a", "b", "th", "ing", "aba", "é", "日", "0", "--", "er"]
+    words = ["".join(rng.choice(parts[:n], 100_000)) for n in (1, 2, 5, 10)] + ["".join(rng.choice(parts, 40)) for _ in range(500)]
+    docs = spark.createDataFrame(list(enumerate(words)), "doc_id long, text string")
+    library = SentencePieceProcessor(model_file=path)
+    assert {r.doc_id: r.n_tokens for r in count_tokens(docs, path).collect()} == {i: len(library.encode(w)) for i, w in enumerate(words)}
