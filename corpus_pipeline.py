@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm import decontaminate, line_dedup, packing, quality, simhash
+from quarry.llm.columns import all_columns
 from quarry.plans.tables import table_path
 from quarry.session import scratch_path
 
@@ -22,30 +23,35 @@ def _measured(docs: DataFrame) -> DataFrame:
 
 
 def reject_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out documents that the quality classifier, trained on these documents, takes for junk."""
+    """Leave out documents that the quality classifier, trained on these documents, takes for junk.
+
+    Null and empty texts are judged like others. Too few documents of either kind to learn from: all stay.
+    """
     scorer, _ = quality.fit_quality(docs)
-    names = docs.columns
-    judged = quality.with_quality(docs.select(F.struct(*names).alias("doc"), "text"), scorer)
+    judged = quality.with_quality(docs.select(F.struct(*all_columns(docs)).alias("doc"), "text"), scorer)
     return judged.where("kept").select("doc.*")
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove lines that match an earlier line; every document stays."""
+    """Remove lines that match an earlier line; every document stays, null and empty texts unchanged."""
     return _measured(line_dedup.dedup_lines(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates."""
+    """Keep the document with the smallest id of each group of near-duplicates; texts without a word are one group."""
     return simhash.drop_near_duplicates(docs, shingle=4, radius=4)
 
 
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages of ten or more words of a benchmark item; leave out documents that mostly consist of them."""
+    """Cut passages of ten or more words of a benchmark item; leave out documents that mostly consist of them.
+
+    Null and empty texts have no passages and stay.
+    """
     return _measured(decontaminate.remove_passages(docs, spark.read.parquet(table_path(sf_dir, "benchmark")), window=10))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token pieces of all documents and their places in sequences of 2,048 ids."""
+    """Token pieces of all documents and their places in sequences of 2,048 ids; a null or empty text is one end id."""
     return packing.pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), end_id=0, capacity=2048)
 
 
