@@ -15,8 +15,10 @@ new CS), and CS closer than the limit merge in one greedy pass in id order.
 At the end every CS and then every RS point moves to its nearest DS with no
 limit, and DS ids are renumbered 0..k-1 by their smallest member.
 
-Each finished batch commits a small state record; a restarted run resumes after
-the last committed batch and gives the same result. Untouched summaries carry
+Each finished batch commits a state record with the current summaries and what the
+batch has changed: its members and the CS that it merged. Earlier records are only read
+again at the end, so a record does not grow with the number of batches. A restarted run
+resumes after the last committed batch and gives the same result. Untouched summaries carry
 over, every point is assigned exactly once, and each final summary equals the
 statistics of its members.
 """
@@ -28,9 +30,9 @@ import uuid
 from dataclasses import dataclass, field
 
 import numpy as np
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from quarry.functions.sizing import broadcast_if_small
 from quarry.functions.vectors import VARIANCE_FLOOR
@@ -76,11 +78,10 @@ def add_models(a: SummaryModel, b: SummaryModel, dim: int) -> SummaryModel:
     return _model_from_rows([(i, v[0], v[1], v[2]) for i, v in acc.items()], dim)
 
 
-def pair_distance(ca: np.ndarray, va: np.ndarray, cb: np.ndarray, vb: np.ndarray) -> float:
-    """Variance-scaled distance of two centroids, dividing by the mean of their variances."""
-    w = (va + vb) / 2.0
-    q = (ca - cb) / w
-    return float(np.sqrt(np.dot(q, q)))
+def centroid_distances(c: np.ndarray, v: np.ndarray, others: np.ndarray, variances: np.ndarray) -> np.ndarray:
+    """Variance-scaled distances of one centroid to others, dividing by the mean of both variances."""
+    q = (c - others) / ((v + variances) / 2.0)
+    return np.sqrt((q * q).sum(axis=1))
 
 
 def merge_compressed(cs: SummaryModel, alpha: float, dim: int) -> tuple[SummaryModel, dict[int, int]]:
@@ -89,34 +90,26 @@ def merge_compressed(cs: SummaryModel, alpha: float, dim: int) -> tuple[SummaryM
     The absorbing summary grows as it goes. Returns the merged summaries and the
     mapping of every absorbed id to its absorber.
     """
-    limit = alpha * dim
-    ids = [int(i) for i in cs.ids]
-    n = {i: float(cs.n[j]) for j, i in enumerate(ids)}
-    s = {i: cs.sum[j].copy() for j, i in enumerate(ids)}
-    q = {i: cs.sumsq[j].copy() for j, i in enumerate(ids)}
-    present = set(ids)
-    mapping: dict[int, int] = {}
-
-    def cv(i):
-        c = s[i] / n[i]
-        return c, np.maximum(q[i] / n[i] - c * c, VARIANCE_FLOOR)
-
-    for a_pos, i in enumerate(ids):
-        if i not in present:
-            continue
-        for j in ids[a_pos + 1 :]:
-            if j not in present:
-                continue
-            ci, vi = cv(i)
-            cj, vj = cv(j)
-            if pair_distance(ci, vi, cj, vj) < limit:
-                n[i] += n[j]
-                s[i] = s[i] + s[j]
-                q[i] = q[i] + q[j]
-                present.discard(j)
-                mapping[j] = i
-    rows = [(i, n[i], s[i], q[i]) for i in ids if i in present]
-    return _model_from_rows(rows, dim), mapping
+    limit, ids = alpha * dim, cs.ids.astype(int)
+    n, total, squares = cs.n.astype(float), cs.sum.copy(), cs.sumsq.copy()
+    present, mapping = np.ones(len(ids), dtype=bool), {}
+
+    def moments(i):
+        centroid = total[i] / n[i, None]
+        return centroid, np.maximum(squares[i] / n[i, None] - centroid * centroid, VARIANCE_FLOOR)
+
+    for i in range(len(ids)):
+        later = i + 1 if present[i] else len(ids)
+        while later < len(ids):
+            others = later + np.flatnonzero(present[later:])
+            (own, spread), rest = moments(np.array([i])), moments(others)
+            close = np.flatnonzero(centroid_distances(own[0], spread[0], *rest) < limit)
+            if not len(close):
+                break
+            j = others[close[0]]  # the later ones are measured again from the grown summary
+            n[i], total[i], squares[i] = n[i] + n[j], total[i] + total[j], squares[i] + squares[j]
+            present[j], mapping[int(ids[j])], later = False, int(ids[i]), j + 1
+    return SummaryModel(cs.ids[present], n[present], total[present], squares[present]), mapping
 
 
 def nearest_ds_of_cs(cs: SummaryModel, ds: SummaryModel) -> dict[int, int]:
@@ -125,23 +118,28 @@ def nearest_ds_of_cs(cs: SummaryModel, ds: SummaryModel) -> dict[int, int]:
     dc, dv = ds.centroid, ds.variance
     cc, cv = cs.centroid, cs.variance
     for j in range(len(cs)):
-        dists = [pair_distance(cc[j], cv[j], dc[t], dv[t]) for t in range(len(ds))]
-        out[int(cs.ids[j])] = int(ds.ids[int(np.argmin(dists))])
+        out[int(cs.ids[j])] = int(ds.ids[int(np.argmin(centroid_distances(cc[j], cv[j], dc, dv)))])
     return out
 
 
 @dataclass
 class BFRState:
-    """Driver-side state after a committed batch."""
+    """Driver-side state after a committed batch.
+
+    ``merged`` (CS ids and what absorbed them) and ``members_path`` are the batch's own;
+    ``previous`` names the record of the batch before.
+    """
 
     batch: int
     ds: SummaryModel
     cs: SummaryModel
     next_cs: int
-    cs_map: dict[int, int] = field(default_factory=dict)
-    member_paths: list[str] = field(default_factory=list)
+    merged: dict[int, int] = field(default_factory=dict)
+    members_path: str | None = None
     rs_path: str | None = None
     batches_path: str | None = None
+    previous: str | None = None
+    record: str = field(default_factory=lambda: uuid.uuid4().hex)
 
     def to_json(self) -> str:
         def m(x: SummaryModel):
@@ -153,10 +151,12 @@ class BFRState:
                 "ds": m(self.ds),
                 "cs": m(self.cs),
                 "next_cs": self.next_cs,
-                "cs_map": [[int(a), int(b)] for a, b in self.cs_map.items()],
-                "member_paths": self.member_paths,
+                "merged": [[int(a), int(b)] for a, b in self.merged.items()],
+                "members_path": self.members_path,
                 "rs_path": self.rs_path,
                 "batches_path": self.batches_path,
+                "previous": self.previous,
+                "record": self.record,
             }
         )
 
@@ -168,16 +168,8 @@ class BFRState:
             rows = list(zip(x[0], x[1], x[2], x[3]))
             return _model_from_rows(rows, dim)
 
-        return BFRState(
-            d["batch"],
-            m(d["ds"]),
-            m(d["cs"]),
-            d["next_cs"],
-            {a: b for a, b in d["cs_map"]},
-            d["member_paths"],
-            d["rs_path"],
-            d.get("batches_path"),
-        )
+        models = {name: m(d[name]) for name in ("ds", "cs")}
+        return BFRState(**{**d, **models, "merged": dict(d["merged"])})
 
 
 class BFR:
@@ -202,13 +194,25 @@ class BFR:
         """The most recent committed state, or None for a fresh run."""
         try:
             recs = self.spark.read.text(f"{self.state_dir}/state")
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
         if "batch" not in recs.columns:
             return None
         row = recs.orderBy(F.col("batch").desc(), F.col("attempt").desc()).select("value").first()
         return None if row is None else BFRState.from_json(row[0], self.dim)
 
+    def history(self, state: BFRState) -> list[tuple[str, dict[int, int]]]:
+        """Members' path and merged CS of every batch up to ``state``, the last one first."""
+        fields = F.json_tuple("value", "record", "previous", "members_path", "merged").alias("record", "previous", "path", "merged")
+        records = {r["record"]: r for r in self.spark.read.text(f"{self.state_dir}/state").select(fields).collect()}
+        out, at = [], state.record
+        while at is not None:
+            out.append((records[at]["path"], dict(json.loads(records[at]["merged"]))))
+            at = records[at]["previous"]
+        return out
+
     def _write_members(self, members: DataFrame, batch: int) -> str:
         path = self._attempt("members", batch)
         members.select("track_id", "tier", F.col("cluster_id").cast("int")).write.mode("errorifexists").parquet(path)
@@ -264,8 +268,8 @@ class BFR:
         ds = collect_summaries(ds_labels, self.dim)
         ds_members = ds_labels.select("track_id", F.lit("DS").alias("tier"), "cluster_id")
         cs, cs_members, rs, next_cs = self.compress(outliers, 0)
-        paths = [self._write_members(ds_members.unionByName(cs_members), number)]
-        state = BFRState(number, ds, cs, next_cs, {}, paths, self._write_rs(rs, number), batches_path)
+        members_path = self._write_members(ds_members.unionByName(cs_members), number)
+        state = BFRState(number, ds, cs, next_cs, {}, members_path, self._write_rs(rs, number), batches_path)
         self._commit(state)
         return state
 
@@ -292,15 +296,14 @@ class BFR:
         new_cs, new_members, rs_left, next_cs = self.compress(rs, state.next_cs)
         cs = add_models(cs, new_cs, self.dim)
         cs, merged = merge_compressed(cs, self.p["alpha"], self.dim)
-        cs_map = {a: merged.get(t, t) for a, t in state.cs_map.items()}
-        cs_map.update(merged)
         members = (
             ds_pts.select("track_id", F.lit("DS").alias("tier"), "cluster_id")
             .unionByName(cs_pts.select("track_id", F.lit("CS").alias("tier"), "cluster_id"))
             .unionByName(new_members)
         )
-        paths = state.member_paths + [self._write_members(members, b)]
-        new_state = BFRState(b, ds, cs, next_cs, cs_map, paths, self._write_rs(rs_left, b), state.batches_path)
+        new_state = BFRState(
+            b, ds, cs, next_cs, merged, self._write_members(members, b), self._write_rs(rs_left, b), state.batches_path, previous=state.record
+        )
         self._commit(new_state)
         for df in (batch, ds_pts, cs_pts):
             df.unpersist()
@@ -313,12 +316,13 @@ class BFR:
         """
         ds = state.ds
         cs_to_ds = nearest_ds_of_cs(state.cs, ds) if len(state.cs) else {}
-        # Every CS id ever created maps to its surviving CS, then to a DS.
-        cs_final = {a: cs_to_ds[t] for a, t in state.cs_map.items() if t in cs_to_ds}
-        cs_final.update(cs_to_ds)
+        # Every CS id ever created leads to the CS that survived it, and so to a DS.
+        history, cs_final = self.history(state), dict(cs_to_ds)
+        for _, merged in history:
+            cs_final |= {a: cs_final[b] for a, b in merged.items()}
         rs = self._read_rs(state)
         rs_pts = nearest(rs, ds, self.p["metric"], None).select("track_id", "features", F.col("nearest_id").alias("cluster_id"))
-        members = self.spark.read.schema(MEMBER_SCHEMA).parquet(*state.member_paths)
+        members = self.spark.read.schema(MEMBER_SCHEMA).parquet(*[path for path, _ in history])
         mapping = self.spark.createDataFrame(
             [(int(a), int(b)) for a, b in cs_final.items()] or [], "cs_id int, ds_id int"
         )

@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from quarry.functions.vectors import dim_aggs
 from quarry.operators.summaries import nearest_centre_struct
 
+CLOSING_STEPS = 10  # at least so many are open after MLlib's fit and after a new start
+
 
 def distinct_points(points: DataFrame, vec_col: str = "features") -> int:
     """Number of distinct vectors, counted by 64-bit hash."""
@@ -35,12 +37,18 @@ def label_nearest(points: DataFrame, centres: np.ndarray, ids: np.ndarray | None
     return points.withColumn("cluster_id", nearest_centre_struct(centres, None, ids, "features", "euclidean")["cluster_id"])
 
 
+def _farthest(points: DataFrame, centres: np.ndarray) -> list[float]:
+    """The point with the greatest distance to its nearest centre."""
+    near = nearest_centre_struct(centres, None, np.arange(len(centres)), "features", "euclidean")
+    return points.select("features", near["distance"].alias("distance")).orderBy(F.desc("distance"), "features").first()["features"]
+
+
 def kmeans_fit(
     points: DataFrame, k: int, seed: int = 42, max_iter: int = 100, dim: int | None = None
 ) -> np.ndarray:
-    """Centres of a converged k-means over ``points(features)``; at most ``min(k, distinct)`` of them.
+    """Centres of a converged k-means over ``points(features)``: ``min(k, distinct points)``, each with a point of its own.
 
-    Only centres that own at least one point at the fixed point are returned.
+    A centre that has lost all its points starts anew at the point farthest from its centre.
     """
     if dim is None:
         first = points.select(F.size("features")).first()
@@ -56,15 +64,18 @@ def kmeans_fit(
     model = KMeans(k=k_eff, seed=seed, maxIter=max_iter, featuresCol="v", solver="row").fit(vec)
     vec.unpersist()
     centres = np.array([np.asarray(c, dtype=np.float64) for c in model.clusterCenters()])
-    used = list(range(len(centres)))
-    for _ in range(max_iter - model.summary.numIter):  # both phases share the iterations
+    extra = [centres[0]] * (k_eff - len(centres))  # MLlib may return fewer; these own no point yet
+    centres = np.array([*centres, *extra])
+    left = max(CLOSING_STEPS, max_iter - model.summary.numIter)  # both phases share the iterations
+    while True:
         means = _means(label_nearest(points, centres), dim)
-        used = sorted(means)
-        new = np.array([means.get(j, centres[j]) for j in range(len(centres))])
-        if np.array_equal(new, centres):
-            break
-        centres = new
-    return centres[used]
+        empty = [j for j in range(k_eff) if j not in means]
+        new = np.array([means.get(j, centres[j]) for j in range(k_eff)])
+        if empty:
+            new[empty[0]], left = _farthest(points, centres), max(left, CLOSING_STEPS + 1)
+        elif left <= 0 or np.array_equal(new, centres):
+            return centres
+        centres, left = new, left - 1
 
 
 def kmeans_assign(

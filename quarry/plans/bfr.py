@@ -86,7 +86,7 @@ def bfr_seed_state(spark: SparkSession, base: str) -> DataFrame:
     bfr = BFR(spark, scratch_path(spark, "bfr-seed"), dim)
     batched, _ = split_batches(vectors, DEFAULTS["batch_size"], DEFAULTS["seed"])
     state = bfr.initialize(batched.where(F.col("batch") == 0).select("track_id", "features"))
-    members = spark.read.parquet(*state.member_paths)
+    members = spark.read.parquet(state.members_path)
     rs = bfr._read_rs(state).select("track_id", F.lit("RS").alias("tier"), F.lit(None).cast("int").alias("cluster_id"))
     return members.unionByName(rs)
 

@@ -181,3 +181,49 @@ def test_job_restarts_after_a_stop_between_its_outputs(spark, sf0001, monkeypatc
     written = spark.read.parquet(f"{plans.bfr_outputs(spark, out)}/summaries").orderBy("cluster_id").collect()
     assert [r["n"] for r in written] == list(members.n)
     assert np.allclose([r["sum"] for r in written], members.sum) and np.allclose([r["sumsq"] for r in written], members.sumsq)
+
+
+def test_state_records_stay_flat_over_many_batches(spark):
+    import glob
+    import os
+
+    centres = [[0.0, 0.0], [100.0, 0.0], [0.0, 100.0]]
+    points = lambda first, n: spark.createDataFrame([(i, [c + float(i % 7) for c in centres[i % 3]]) for i in range(first, first + n)], "track_id long, features array<double>").coalesce(1)
+    path = scratch_path(spark, "test-bfr-log")
+    bfr = BFR(spark, path, 2, k=3)
+    state = bfr.initialize(points(0, 60))
+    for b in range(1, 21):
+        state = (BFR(spark, path, 2, k=3) if b == 11 else bfr).step(bfr.last_state(), points(60 * b, 6), b)
+    size = {int(f.split("batch=")[1].split("/")[0]): os.path.getsize(f) for f in glob.glob(f"{path.removeprefix('file:')}/state/batch=*/*/part-*")}
+    assert sorted(size) == list(range(21)) and size[20] <= 1.1 * size[1]
+    assert len(bfr.history(state)) == 21
+    assignment, summaries = bfr.finalize(state)
+    assert assignment.select("track_id").distinct().count() == assignment.count() == 180 and sorted(summaries.n) == [60, 60, 60]
+
+
+def test_merged_sets_are_followed_over_batches(spark):
+    from quarry.operators.bfr import BFRState
+    from quarry.operators.summaries import SummaryModel
+
+    bfr = BFR(spark, scratch_path(spark, "test-bfr-merged"), 1, k=1)
+    model = lambda ids: SummaryModel(np.array(ids), np.ones(len(ids)), np.zeros((len(ids), 1)), np.zeros((len(ids), 1)))
+    previous = None
+    for b, (merged, members) in enumerate([({}, [(1, "DS", 0), (2, "CS", 3)]), ({3: 2}, [(3, "CS", 2)]), ({2: 1}, [(4, "CS", 1)])]):
+        path = bfr._write_members(spark.createDataFrame(members, "track_id long, tier string, cluster_id int"), b)
+        state = BFRState(b, model([0]), model([1]), 4, merged, path, previous=previous)
+        bfr._commit(state)
+        previous = state.record
+    assignment, _ = bfr.finalize(bfr.last_state())
+    assert sorted(map(tuple, assignment.collect())) == [(1, 0), (2, 0), (3, 0), (4, 0)]
+
+
+def test_an_empty_cluster_starts_anew_at_the_farthest_point(spark, monkeypatch):
+    from types import SimpleNamespace
+
+    from quarry.operators import kmeans
+
+    start = SimpleNamespace(clusterCenters=lambda: [[0.5], [900.0], [20.0]], summary=SimpleNamespace(numIter=100))
+    monkeypatch.setattr(kmeans, "KMeans", lambda **_: SimpleNamespace(fit=lambda _: start))
+    pts = spark.createDataFrame([(i, [x]) for i, x in enumerate([0.0, 1.0, 20.0, 21.0, 60.0])], "track_id long, features array<double>")
+    labelled, centres = kmeans.kmeans_assign(pts, 3)
+    assert sorted(centres[:, 0]) == [0.5, 20.5, 60.0] and labelled.select("cluster_id").distinct().count() == 3
