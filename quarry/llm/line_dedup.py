@@ -5,7 +5,7 @@ find all matches without comparing all lines, the words of a line are ordered by
 they are in the corpus. Matching lines then share a word among the first few, their
 prefixes. Lines meet under these words only, and most pairs are ruled out there by their
 sizes, by how many words can still follow, and by a parity sketch of the two sets.
-Only lines with a pair that passes all filters are compared word by word.
+Pairs that pass all filters join lines to groups, in which lines are compared word by word.
 
 The rarity of words comes from a table of fixed size that counts all words of the corpus
 by a hash; any fixed order of words gives the same matches. Equal sets of words are found by
@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.columns import all_columns, text_slices
+from quarry.llm.components import components, join_sets
 from quarry.llm.storage import releasing_shuffles
 from quarry.llm.tiles import grouped_tables, in_tiles
 from quarry.session import checkpointed
@@ -167,19 +168,19 @@ def _line_rows(docs: DataFrame, rarity, similarity: float, wanted=None) -> DataF
                     "name": pa.array(lines.names),
                     "check": pa.array(lines.checks),
                     "size": pa.array(lines.sizes.astype(np.int32)),
-                    "prefix": lines.prefixes(similarity),
                 }
+                parity = _parity(lines.words, lines.starts) if len(lines.words) else np.zeros((2, 0), np.int64)
+                out |= {"p0": pa.array(parity[0]), "p1": pa.array(parity[1])}
                 if wanted is None:
-                    parity = _parity(lines.words, lines.starts) if len(lines.words) else np.zeros((2, 0), np.int64)
-                    yield pa.RecordBatch.from_pydict(out | {"p0": pa.array(parity[0]), "p1": pa.array(parity[1])})
+                    yield pa.RecordBatch.from_pydict(out | {"prefix": lines.prefixes(similarity)})
                 else:
                     raw = np.ascontiguousarray(lines.words.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :WORD_BYTES]).tobytes()
                     ends = np.r_[lines.starts, len(lines.words)] * WORD_BYTES
                     yield pa.RecordBatch.from_pydict(out | {"words": pa.array([raw[a:b] for a, b in zip(ends, ends[1:])], pa.binary())})
 
-    extra = "p0 long, p1 long" if wanted is None else "words binary"
+    extra = "prefix array<long>" if wanted is None else "words binary"
     keyed = docs.select("doc_id", F.xxhash64("text").alias("row"), "text")
-    return keyed.mapInArrow(rows, f"doc_id long, row long, line int, name long, check long, size int, prefix array<long>, {extra}")
+    return keyed.mapInArrow(rows, f"doc_id long, row long, line int, name long, check long, size int, p0 long, p1 long, {extra}")
 
 
 def _slot(names: np.ndarray) -> np.ndarray:
@@ -210,55 +211,58 @@ def _neighbours(group: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         step += 1
 
 
-def _meetings(lines: DataFrame, columns: list[str], rarity: np.ndarray, limit: int) -> DataFrame:
-    """The lines' rows once per prefix word, with all rows of a word together in a tile."""
-    under = lines.select("name", "size", *columns, F.posexplode("prefix").alias("place", "word"))
-    frequent = np.flatnonzero(rarity > limit)  # only words of these hash values can have more than ``limit`` lines
-    slots = F.shiftrightunsigned("word", HASH_BITS - RARITY_BITS).bitwiseAND(F.lit((1 << RARITY_BITS) - 1))
-    return in_tiles(under, "word", "name", limit, slots.isin([int(s) for s in frequent]) if len(frequent) < 2000 else F.lit(True))
+def _alike(a: np.ndarray, b: np.ndarray, size: np.ndarray, p0: np.ndarray, p1: np.ndarray, similarity: float) -> np.ndarray:
+    """Which pairs may match by their sketches; ``p0`` and ``p1`` are unsigned, as of signed numbers the magnitude's bits are counted."""
+    apart = np.bitwise_count(p0[a] ^ p0[b]) + np.bitwise_count(p1[a] ^ p1[b])
+    return np.flatnonzero(apart <= (1 - similarity) / (1 + similarity) * (size[a] + size[b]) + 1e-9)
 
 
-def _candidates(lines: DataFrame, rarity: np.ndarray, similarity: float, limit: int) -> DataFrame:
-    """The names of lines that pass the size, position and sketch filters with some other line."""
+def _links(lines: DataFrame, rarity: np.ndarray, similarity: float, limit: int) -> DataFrame:
+    """Links ``a, b`` between names that join all lines with a pair that passes the size, position and sketch filters."""
 
     def filtered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for t in grouped_tables(batches, "tile"):
             name, size, place, p0, p1, tile = (t[c].to_numpy() for c in ("name", "size", "place", "p0", "p1", "tile"))
             p0, p1 = p0.view(np.uint64), p1.view(np.uint64)
-            hit = np.zeros(len(name), dtype=bool)
+            parent = np.arange(len(name))
             for a, b in _neighbours(tile):
-                apart = np.bitwise_count(p0[a] ^ p0[b]) + np.bitwise_count(p1[a] ^ p1[b])  # unsigned: of signed numbers it counts the magnitude's bits
-                near = np.flatnonzero(apart <= (1 - similarity) / (1 + similarity) * (size[a] + size[b]) + 1e-9)
+                near = _alike(a, b, size, p0, p1, similarity)
                 a, b = a[near], b[near]
                 least = np.ceil(similarity / (1 + similarity) * (size[a] + size[b]) - 1e-9)
                 can = (np.minimum(size[a] - place[a], size[b] - place[b]) + np.minimum(place[a], place[b]) >= least) & (name[a] != name[b])
-                hit[a[can]] = hit[b[can]] = True
-            yield pa.RecordBatch.from_pydict({"name": np.unique(name[hit])})
+                join_sets(parent, a[can], b[can])
+            linked = np.flatnonzero(parent != np.arange(len(name)))
+            yield pa.RecordBatch.from_pydict({"a": pa.array(name[linked]), "b": pa.array(name[parent[linked]])})
 
-    return _meetings(lines, ["p0", "p1"], rarity, limit).mapInArrow(filtered, "name long").distinct()
+    under = lines.select("name", "size", "p0", "p1", F.posexplode("prefix").alias("place", "word"))
+    frequent = np.flatnonzero(rarity > limit)  # only words of these hash values can have more than ``limit`` lines
+    slots = F.shiftrightunsigned("word", HASH_BITS - RARITY_BITS).bitwiseAND(F.lit((1 << RARITY_BITS) - 1))
+    large = slots.isin([int(s) for s in frequent]) if len(frequent) < 2000 else F.lit(True)
+    return in_tiles(under, "word", "name", limit, large).mapInArrow(filtered, "a long, b long").where("a <> b").distinct()
 
 
-def _later_matches(lines: DataFrame, rarity: np.ndarray, similarity: float, limit: int) -> DataFrame:
-    """``name`` and ``check`` of lines that match a line of other words which comes first."""
+def _later_matches(lines: DataFrame, similarity: float, limit: int) -> DataFrame:
+    """``name`` and ``check`` of lines that match a line of other words in their ``group`` which comes first."""
 
     def verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for t in grouped_tables(batches, "tile", rows=5_000):
-            found, tile, group = [], None, []
-            rows = t.select(["tile", "first", "name", "check", "words"]).to_pylist()
-            rows.sort(key=lambda r: (r["tile"], r["first"]["doc_id"] is not None, *(r["first"][c] or 0 for c in ("doc_id", "row", "line"))))
-            for r in rows:
-                if r["tile"] != tile:
-                    tile, group = r["tile"], []
-                words = frozenset(np.frombuffer(r["words"], dtype=f"V{WORD_BYTES}").tolist())
-                for earlier in group:
-                    shared = (1 + similarity) * len(words & earlier) + 1e-9
-                    if shared >= similarity * (len(words) + len(earlier)) and words != earlier:
-                        found.append((r["name"], r["check"]))
-                        break
-                group.append(words)
-            yield pa.RecordBatch.from_pydict({c: pa.array([f[i] for f in found], pa.int64()) for i, c in enumerate(("name", "check"))})
-
-    return _meetings(lines, ["check", "first", "words"], rarity, limit).mapInArrow(verified, "name long, check long").distinct()
+            firsts, tiles = t["first"].to_pylist(), t["tile"].to_pylist()
+            key = lambda i: (tiles[i], firsts[i]["doc_id"] is not None, *(firsts[i][c] or 0 for c in ("doc_id", "row", "line")))
+            t = t.take(pa.array(sorted(range(len(tiles)), key=key), pa.int64()))
+            size, tile, name, check, p0, p1 = (t[c].to_numpy() for c in ("size", "tile", "name", "check", "p0", "p1"))
+            p0, p1, raw = p0.view(np.uint64), p1.view(np.uint64), t["words"]
+            words = lru_cache(maxsize=20_000)(lambda i: frozenset(np.frombuffer(raw[i].as_py(), dtype=f"V{WORD_BYTES}").tolist()))
+            found = np.zeros(len(name), dtype=bool)
+            for a, b in _neighbours(tile):
+                open_ = ~found[b] & ((name[a] != name[b]) | (check[a] != check[b]))
+                a, b = a[open_], b[open_]
+                near = _alike(a, b, size, p0, p1, similarity)
+                for i, j in zip(a[near].tolist(), b[near].tolist()):
+                    shared = (1 + similarity) * len(words(i) & words(j)) + 1e-9
+                    found[j] |= shared >= similarity * (len(words(i)) + len(words(j)))
+            yield pa.RecordBatch.from_pydict({"name": pa.array(name[found]), "check": pa.array(check[found])})
+
+    return in_tiles(lines, "group", "name", limit).mapInArrow(verified, "name long, check long").distinct()
 
 
 def surviving_lines(docs: DataFrame, similarity: float = 0.8, limit: int = 20_000) -> DataFrame:
@@ -271,13 +275,14 @@ def surviving_lines(docs: DataFrame, similarity: float = 0.8, limit: int = 20_00
     rarity = word_rarity(docs)
     shared = context.broadcast(rarity)
     first = F.min(F.struct("doc_id", "row", "line")).alias("first")
-    per_set = lambda rows, *more: rows.groupBy("name", "check").agg(first, *[F.any_value(c).alias(c) for c in ("size", "prefix", *more)])
+    per_set = lambda rows, more: rows.groupBy("name", "check").agg(first, *[F.any_value(c).alias(c) for c in ("size", "p0", "p1", more)])
     with releasing_shuffles(docs.sparkSession):
-        lines = checkpointed(per_set(_line_rows(docs, shared, similarity), "p0", "p1"))
-        candidates = checkpointed(_candidates(lines, rarity, similarity, limit))
-        wanted = context.broadcast(_bit_set(candidates))
-        again = checkpointed(per_set(_line_rows(docs, shared, similarity, wanted), "words"))
-        later = checkpointed(_later_matches(again, rarity, similarity, limit))
+        lines = checkpointed(per_set(_line_rows(docs, shared, similarity), "prefix"))
+        joined = components(_links(lines, rarity, similarity, limit)).selectExpr("a AS name", "root AS group")
+        groups = checkpointed(joined.union(joined.selectExpr("group", "group").distinct()))
+        wanted = context.broadcast(_bit_set(groups))
+        again = checkpointed(per_set(_line_rows(docs, shared, similarity, wanted), "words").join(groups, "name"))
+        later = checkpointed(_later_matches(again, similarity, limit))
     return lines.select("name", "check", "first").join(later, ["name", "check"], "left_anti").select("first.*")
 
 

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.components import components
+from quarry.llm.components import components, join_sets
 from quarry.session import checkpointed
 
 CELL_ROWS = 4096
@@ -141,17 +141,6 @@ def _send(spaces: dict[str, _Cells], limit: float):
     return send
 
 
-def _union(parent: np.ndarray, i: np.ndarray, j: np.ndarray) -> None:
-    """Join the sets of each ``i`` and ``j``; ``parent`` leads every element to the first one of its set."""
-    while len(i):
-        a, b = parent[i], parent[j]
-        apart = a != b
-        i, j, a, b = i[apart], j[apart], a[apart], b[apart]
-        np.minimum.at(parent, np.maximum(a, b), np.minimum(a, b))
-        while not np.array_equal(up := parent[parent], parent):
-            parent[:] = up
-
-
 def _links(row: np.ndarray, partner: np.ndarray, n_links: np.ndarray | None = None) -> pa.RecordBatch:
     counts = pa.nulls(len(row), pa.int64()) if n_links is None else pa.array(n_links, pa.int64())
     return pa.RecordBatch.from_arrays([pa.array(row), counts, pa.array(partner)], names=["row", "n_links", "partner"])
@@ -170,7 +159,7 @@ class _CellPart:
             i = compared[k : k + BLOCK]
             close = self._close(self.vectors[i], i)
             a, b = np.nonzero(close)
-            _union(self.parent, i[a], b)
+            join_sets(self.parent, i[a], b)
 
     def _close(self, vectors: np.ndarray, own: np.ndarray | None = None) -> np.ndarray:
         """Which members each vector is linked to; ``own`` are the vectors' own places, if they are members."""
@@ -190,7 +179,7 @@ class _CellPart:
         """One link for each visitor that has any."""
         a, b = np.nonzero(self._close(_matrix(visitors["vector"])))
         new = np.r_[True, a[1:] != a[:-1]][: len(a)]
-        _union(self.parent, b[new][np.cumsum(new) - 1], b)
+        join_sets(self.parent, b[new][np.cumsum(new) - 1], b)
         return _links(visitors["row"].to_numpy()[a[new]], self.row[b[new]])
 
     def result(self) -> pa.RecordBatch:
