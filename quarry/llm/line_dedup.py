@@ -201,12 +201,16 @@ def _bit_set(names: DataFrame) -> np.ndarray:
     return out
 
 
-def _neighbours(group: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """All pairs of rows of a group, whose rows lie together: first those next to each other, then farther ones."""
-    left, step = np.arange(len(group)), 1
+def _pairs(tile: np.ndarray, size: np.ndarray, similarity: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """All pairs of rows of a tile whose sizes allow a match: first those next to each other, then farther ones.
+
+    Rows are sorted by tile and size, so a row that is too small for one row is so for all behind it.
+    """
+    left, step = np.arange(len(tile)), 1
     while len(left):
-        left = left[left + step < len(group)]
-        left = left[group[left] == group[left + step]]
+        left = left[left + step < len(tile)]
+        right = left + step
+        left = left[(tile[left] == tile[right]) & (size[left] >= similarity * size[right] - 1e-9)]
         yield left, left + step
         step += 1
 
@@ -222,10 +226,11 @@ def _links(lines: DataFrame, rarity: np.ndarray, similarity: float, limit: int)
 
     def filtered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for t in grouped_tables(batches, "tile"):
-            name, size, place, p0, p1, tile = (t[c].to_numpy() for c in ("name", "size", "place", "p0", "p1", "tile"))
+            order = np.lexsort((t["size"].to_numpy(), t["tile"].to_numpy()))
+            name, size, place, p0, p1, tile = (t[c].to_numpy()[order] for c in ("name", "size", "place", "p0", "p1", "tile"))
             p0, p1 = p0.view(np.uint64), p1.view(np.uint64)
             parent = np.arange(len(name))
-            for a, b in _neighbours(tile):
+            for a, b in _pairs(tile, size, similarity):
                 near = _alike(a, b, size, p0, p1, similarity)
                 a, b = a[near], b[near]
                 least = np.ceil(similarity / (1 + similarity) * (size[a] + size[b]) - 1e-9)
@@ -246,18 +251,20 @@ def _later_matches(lines: DataFrame, similarity: float, limit: int) -> DataFrame
 
     def verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for t in grouped_tables(batches, "tile", rows=5_000):
-            firsts, tiles = t["first"].to_pylist(), t["tile"].to_pylist()
-            key = lambda i: (tiles[i], firsts[i]["doc_id"] is not None, *(firsts[i][c] or 0 for c in ("doc_id", "row", "line")))
-            t = t.take(pa.array(sorted(range(len(tiles)), key=key), pa.int64()))
-            size, tile, name, check, p0, p1 = (t[c].to_numpy() for c in ("size", "tile", "name", "check", "p0", "p1"))
-            p0, p1, raw = p0.view(np.uint64), p1.view(np.uint64), t["words"]
+            firsts = t["first"].to_pylist()
+            place = np.empty(len(firsts), dtype=np.int64)  # among all lines of the table, in the order of documents
+            place[sorted(range(len(firsts)), key=lambda i: (firsts[i]["doc_id"] is not None, *(firsts[i][c] or 0 for c in ("doc_id", "row", "line"))))] = np.arange(len(firsts))
+            order = np.lexsort((t["size"].to_numpy(), t["tile"].to_numpy()))
+            size, tile, name, check, p0, p1 = (t[c].to_numpy()[order] for c in ("size", "tile", "name", "check", "p0", "p1"))
+            p0, p1, raw, place = p0.view(np.uint64), p1.view(np.uint64), t["words"].take(pa.array(order)), place[order]
             words = lru_cache(maxsize=20_000)(lambda i: frozenset(np.frombuffer(raw[i].as_py(), dtype=f"V{WORD_BYTES}").tolist()))
             found = np.zeros(len(name), dtype=bool)
-            for a, b in _neighbours(tile):
-                open_ = ~found[b] & ((name[a] != name[b]) | (check[a] != check[b]))
-                a, b = a[open_], b[open_]
+            for a, b in _pairs(tile, size, similarity):
                 near = _alike(a, b, size, p0, p1, similarity)
-                for i, j in zip(a[near].tolist(), b[near].tolist()):
+                a, b = a[near], b[near]
+                a, b = np.where(place[a] < place[b], a, b), np.where(place[a] < place[b], b, a)
+                new = ~found[b] & ((name[a] != name[b]) | (check[a] != check[b]))
+                for i, j in zip(a[new].tolist(), b[new].tolist()):
                     shared = (1 + similarity) * len(words(i) & words(j)) + 1e-9
                     found[j] |= shared >= similarity * (len(words(i)) + len(words(j)))
             yield pa.RecordBatch.from_pydict({"name": pa.array(name[found]), "check": pa.array(check[found])})
