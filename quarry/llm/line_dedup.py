@@ -34,6 +34,7 @@ SLOT_BITS = 18  # the bit set of candidates has 2 ** 18 words of 64 bits
 HASH_BITS = 38  # below them in a word's number stands how rare it is
 WORD_BITS = HASH_BITS + 6
 WORD_BYTES = 5  # of a word's number, least significant first: all of its hash
+WIDE_BITS = 1024  # of the sketches that tell long lines apart, a multiple of 256
 _SPACES = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 _BYTES = np.random.default_rng(12).integers(0, 2**63, size=256, dtype=np.uint64)
 _BASE = 0x9E3779B97F4A7C15
@@ -98,6 +99,22 @@ def _parity(words: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return np.stack([np.bitwise_xor.reduceat(np.where(half, bit, np.uint64(0)), starts) for half in (~high, high)]).view(np.int64)
 
 
+def _wide_parity(sets: pa.Array) -> np.ndarray:
+    """Sketches like those of :func:`_parity`, but of ``WIDE_BITS`` bits: one row per set of words stored as bytes.
+
+    Long sets fill 128 bits at random, so that unlike ones look alike there.
+    """
+    out = np.zeros((len(sets), WIDE_BITS // 64), dtype=np.uint64)
+    for at in range(0, len(sets), 1000):
+        own = sets.slice(at, 1000).to_pylist()
+        low = np.frombuffer(b"".join(own), dtype=np.uint8).reshape(-1, WORD_BYTES)[:, :2].astype(np.int64)
+        row = np.repeat(np.arange(len(own)), [len(s) // WORD_BYTES for s in own])
+        bit = (low[:, 0] | low[:, 1] << 8) % WIDE_BITS
+        odd = np.bincount(row * WIDE_BITS + bit, minlength=len(own) * WIDE_BITS) & 1
+        out[at : at + len(own)] = np.packbits(odd.astype(np.uint8)).view(np.uint64).reshape(len(own), -1)
+    return out
+
+
 class _Lines:
     """The lines with words of some texts, each as the numbers of its different words, rare ones first.
 
@@ -215,10 +232,15 @@ def _pairs(tile: np.ndarray, size: np.ndarray, similarity: float) -> Iterator[tu
         step += 1
 
 
+def _most_apart(a: np.ndarray, b: np.ndarray, size: np.ndarray, similarity: float) -> np.ndarray:
+    """In how many words the sets of a matching pair can differ at most."""
+    return (1 - similarity) / (1 + similarity) * (size[a] + size[b]) + 1e-9
+
+
 def _alike(a: np.ndarray, b: np.ndarray, size: np.ndarray, p0: np.ndarray, p1: np.ndarray, similarity: float) -> np.ndarray:
     """Which pairs may match by their sketches; ``p0`` and ``p1`` are unsigned, as of signed numbers the magnitude's bits are counted."""
     apart = np.bitwise_count(p0[a] ^ p0[b]) + np.bitwise_count(p1[a] ^ p1[b])
-    return np.flatnonzero(apart <= (1 - similarity) / (1 + similarity) * (size[a] + size[b]) + 1e-9)
+    return np.flatnonzero(apart <= _most_apart(a, b, size, similarity))
 
 
 def _links(lines: DataFrame, rarity: np.ndarray, similarity: float, limit: int) -> DataFrame:
@@ -258,10 +280,12 @@ def _later_matches(lines: DataFrame, similarity: float, limit: int) -> DataFrame
             size, tile, name, check, p0, p1 = (t[c].to_numpy()[order] for c in ("size", "tile", "name", "check", "p0", "p1"))
             p0, p1, raw, place = p0.view(np.uint64), p1.view(np.uint64), t["words"].take(pa.array(order)), place[order]
             words = lru_cache(maxsize=20_000)(lambda i: frozenset(np.frombuffer(raw[i].as_py(), dtype=f"V{WORD_BYTES}").tolist()))
-            found = np.zeros(len(name), dtype=bool)
+            found, wide = np.zeros(len(name), dtype=bool), _wide_parity(raw)
             for a, b in _pairs(tile, size, similarity):
                 near = _alike(a, b, size, p0, p1, similarity)
                 a, b = a[near], b[near]
+                near = np.bitwise_count(wide[a] ^ wide[b]).sum(axis=1) <= _most_apart(a, b, size, similarity)
+                a, b = a[near], b[near]
                 a, b = np.where(place[a] < place[b], a, b), np.where(place[a] < place[b], b, a)
                 new = ~found[b] & ((name[a] != name[b]) | (check[a] != check[b]))
                 for i, j in zip(a[new].tolist(), b[new].tolist()):
