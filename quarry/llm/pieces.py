@@ -35,22 +35,33 @@ class _Index(dict):
 
 
 class PieceTable:
-    """Ragged rows of integers per distinct piece; it starts afresh when it holds ``limit`` pieces."""
+    """Ragged rows of integers per distinct piece.
+
+    Beyond ``limit`` pieces it forgets those that were asked for once only, and the rarest
+    others if more than half of the limit would stay.
+    """
 
     def __init__(self, encode: Callable[[list], tuple[np.ndarray, np.ndarray]], limit: int = 400_000):
         self._encode, self._limit = encode, limit
-        self._clear()
-
-    def _clear(self) -> None:
         self._index = _Index()
         self._index.new = []
         self._values, self._used = np.zeros(1 << 16, dtype=np.int32), 0
-        self._lengths, self._starts = np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
+        self._lengths, self._starts, self._asked = (np.zeros(0, dtype=np.int64) for _ in range(3))
+
+    def _forget(self) -> None:
+        often = np.flatnonzero(self._asked > 1)
+        often = np.sort(often[np.argsort(-self._asked[often], kind="stable")[: self._limit // 2]])
+        pieces = list(self._index)
+        self._values = self.values(often)
+        self._index = _Index((pieces[row], i) for i, row in enumerate(often.tolist()))
+        self._index.new = []
+        self._lengths, self._asked, self._used = self._lengths[often], self._asked[often] // 2, len(self._values)
+        self._starts = np.cumsum(self._lengths) - self._lengths
 
     def rows(self, pieces: Sequence) -> np.ndarray:
         """The row number of each piece, after encoding those that are new."""
         if len(self._index) > self._limit:
-            self._clear()
+            self._forget()
         found = np.fromiter(map(self._index.__getitem__, pieces), dtype=np.int64, count=len(pieces))
         if new := self._index.new:
             values, lengths = self._encode(new)
@@ -61,6 +72,8 @@ class PieceTable:
             self._starts = np.concatenate([self._starts, self._used + np.cumsum(lengths) - lengths])
             self._lengths = np.concatenate([self._lengths, lengths])
             self._used += len(values)
+            self._asked = np.concatenate([self._asked, np.zeros(len(new), dtype=np.int64)])
+        self._asked += np.bincount(found, minlength=len(self._asked))
         return found
 
     def lengths(self, rows: np.ndarray) -> np.ndarray:

@@ -9,6 +9,7 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+from quarry.llm.pieces import PieceTable
 from quarry.llm.packing import pack, pack_documents
 from quarry.llm.token_counts import count_tokens
 from quarry.llm.token_files import KeyIndex, TokenFile, files_with, find_documents, index_bytes, read_token_files, write_token_files
@@ -135,3 +136,19 @@ def test_counts_of_very_long_words_equal_the_library(spark):
     docs = spark.createDataFrame(list(enumerate(words)), "doc_id long, text string")
     library = SentencePieceProcessor(model_file=path)
     assert {r.doc_id: r.n_tokens for r in count_tokens(docs, path).collect()} == {i: len(library.encode(w)) for i, w in enumerate(words)}
+
+
+def test_piece_table_forgets_rare_pieces_without_changing_results():
+    encoded = []
+
+    def encode(pieces):
+        encoded.extend(pieces)
+        return np.array([ord(c) for p in pieces for c in p], dtype=np.int32), np.array([len(p) for p in pieces])
+
+    table = PieceTable(encode, limit=50)
+    for start in range(0, 1000, 20):
+        pieces = ["often", "often", "", *(f"w{i}" for i in range(start, start + 20))]
+        rows = table.rows(pieces)
+        assert table.lengths(rows).tolist() == [len(p) for p in pieces]
+        assert table.values(rows).tolist() == [ord(c) for p in pieces for c in p]
+    assert encoded.count("often") == 1
