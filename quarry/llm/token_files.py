@@ -31,6 +31,8 @@ from quarry.session import checkpointed
 
 MAGIC = 0x31584449454B4F54  # "TOKEIDX1" in little-endian bytes
 MIN_LEVEL_BITS = 64
+TRAILER = 48  # bytes at the end: first and last known id, number of null ids, levels, documents, MAGIC
+FILE_TEXT_BYTES = 256 << 20  # of text per file at most, about; a file is read as one value of at most 2 GB
 RANGES = "_ranges"  # Spark's readers of the whole folder skip names with an underscore
 READ_SCHEMA = "doc_id long, shard int, local_start long, n_tokens long, ids_crc32 long"
 
@@ -111,8 +113,10 @@ def index_bytes(doc_ids: list[int | None], lengths: np.ndarray) -> bytes:
     table = np.zeros(len(ids), dtype=[("offset", "<u8"), ("length", "<u8"), ("fingerprint", "<u4")])
     table["offset"][rows], table["length"][rows], table["fingerprint"][rows] = np.cumsum(lengths) - lengths, lengths, _fingerprints(keys)
     bitmap = np.packbits(np.concatenate([*index.levels, np.zeros(0, np.uint8)])).tobytes()
-    sizes = np.array([*map(len, index.levels), len(index.levels), len(ids), MAGIC], dtype="<u8")
-    return bitmap + table.tobytes() + ids.tobytes() + np.packbits(is_null).tobytes() + sizes.tobytes()
+    sizes = np.array([*map(len, index.levels)], dtype="<u8")
+    ends = ids[~is_null][[0, -1]] if not is_null.all() else np.zeros(2, dtype="<i8")
+    trailer = ends.tobytes() + np.array([is_null.sum(), len(index.levels), len(ids), MAGIC], dtype="<u8").tobytes()
+    return bitmap + table.tobytes() + ids.tobytes() + np.packbits(is_null).tobytes() + sizes.tobytes() + trailer
 
 
 class TokenFile:
@@ -123,8 +127,8 @@ class TokenFile:
         n_levels, n, magic = np.frombuffer(body[-24:], dtype="<u8").tolist()
         if magic != MAGIC:
             raise ValueError("not a token file, or not a whole one")
-        sizes = np.frombuffer(body[-24 - 8 * n_levels : -24], dtype="<u8").astype(np.int64)
-        parts, end = [], len(body) - 24 - 8 * n_levels
+        end = len(body) - TRAILER - 8 * n_levels
+        sizes, parts = np.frombuffer(body[end:-TRAILER], dtype="<u8").astype(np.int64), []
         for size in (-(-n // 8), 8 * n, 20 * n, int(sizes.sum()) // 8):
             parts.append(body[end - size : end])
             end -= size
@@ -165,13 +169,15 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: str, end_id: int,
 
     Null texts are empty documents, null ids come first, and rows of one id stay
     together. There are ``files`` files, by default as many as the session's shuffle
-    partitions. ``path`` must not exist.
+    partitions, or more if the texts are too large for that. ``path`` must not exist.
     """
     width = id_width(text_encoder(vocabulary).vocabulary)
     end = int(end_id).to_bytes(width, "little")
     if max(end) > 127:
         raise ValueError("the bytes of the end id must be below 128")
-    files = files or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if not files:
+        text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+        files = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-text_bytes // FILE_TEXT_BYTES))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, doc_ids, lengths = text_encoder(vocabulary), [], []
@@ -197,14 +203,14 @@ def _write_ranges(spark: SparkSession, path: str, id_bytes: int) -> None:
 
     def ends(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for name, content in zip(batch.column(0).to_pylist(), batch.column(1)):
-                doc_ids = TokenFile(content.as_py(), id_bytes).doc_ids
-                first = next((d for d in doc_ids if d is not None), None)
-                row = {"file": name, "first": first, "last": doc_ids[-1] if doc_ids else None, "has_null": None in doc_ids[:1]}
+            for name, trailer in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                first, last, nulls, _, n, _ = np.frombuffer(trailer, dtype="<i8").tolist()
+                row = {"file": name, "first": first if n > nulls else None, "last": last if n > nulls else None, "has_null": nulls > 0}
                 yield pa.RecordBatch.from_pylist([row], pa.schema({"file": pa.string(), "first": pa.int64(), "last": pa.int64(), "has_null": pa.bool_()}))
 
     files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path)
-    named = files.select(F.substring_index("path", "/", -1).alias("file"), "content")
+    trailer = F.substring("content", -TRAILER - id_bytes, TRAILER)  # the writer ends the index like a document
+    named = files.select(F.substring_index("path", "/", -1).alias("file"), trailer.alias("trailer"))
     named.mapInArrow(ends, "file string, first long, last long, has_null boolean").repartition(1).write.parquet(f"{path}/{RANGES}")
 
 
