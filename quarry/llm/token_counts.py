@@ -134,15 +134,17 @@ def _words(text: str) -> list[str]:
 
 
 class TokenCounter:
-    def __init__(self, path: str):
+    """Token counts of whole texts; the table of pieces holds one integer per word, its count."""
+
+    def __init__(self, path: str, limit: int = 400_000):
         merges = MergeTable(path)
 
         def encode(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
             # A word stands for itself after one space; a run of spaces at the end of a text for itself.
             parts = text_slices((w if w.strip(SPACE) == "" else SPACE + w for w in words), 200_000)
-            return np.zeros(0, dtype=np.int32), np.concatenate([merges.count(part) for part in parts])
+            return np.concatenate([merges.count(part) for part in parts]), np.ones(len(words), dtype=np.int64)
 
-        self._table = PieceTable(encode)
+        self._table = PieceTable(encode, limit)
 
     def count(self, texts: list[str]) -> np.ndarray:
         words, sizes = [], []
@@ -150,7 +152,7 @@ class TokenCounter:
             own = _words(t)
             sizes.append(len(own))
             words += own
-        ends = np.concatenate([[0], np.cumsum(self._table.lengths(self._table.rows(words)))])
+        ends = np.concatenate([[0], np.cumsum(self._table.values(self._table.rows(words)), dtype=np.int64)])
         return np.diff(ends[np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])])
 
 

@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 
 from quarry.llm.pieces import PieceTable
 from quarry.llm.packing import pack, pack_documents
-from quarry.llm.token_counts import count_tokens
+from quarry.llm.token_counts import TokenCounter, count_tokens
 from quarry.llm.token_files import KeyIndex, TokenFile, files_with, find_documents, index_bytes, read_token_files, write_token_files
 from quarry.session import scratch_path
 
@@ -152,3 +152,12 @@ def test_piece_table_forgets_rare_pieces_without_changing_results():
         assert table.lengths(rows).tolist() == [len(p) for p in pieces]
         assert table.values(rows).tolist() == [ord(c) for p in pieces for c in p]
     assert encoded.count("often") == 1
+
+
+def test_counts_stay_right_after_the_counter_forgets_rare_words():
+    path = os.path.join(VOCABULARIES, "piece_bpe_32k.model")
+    library, counter = SentencePieceProcessor(model_file=path), TokenCounter(path, limit=1_000)
+    for start in range(0, 90_000, 30_000):
+        texts = [f"often  word{i} {i * 7919}" for i in range(start, start + 30_000)]
+        texts += texts[-300:]  # the words to keep lie far behind in the table
+        assert counter.count(texts).tolist() == [len(ids) for ids in library.encode(texts)]
