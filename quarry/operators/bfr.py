@@ -37,12 +37,13 @@ from pyspark.sql import functions as F
 from quarry.functions.sizing import broadcast_if_small
 from quarry.functions.vectors import VARIANCE_FLOOR
 from quarry.operators.batches import split_batches
-from quarry.operators.kmeans import kmeans_assign
-from quarry.operators.summaries import SummaryModel, distance_limit, nearest, split_by_cluster_size, summarize
+from quarry.operators.kmeans import kmeans_assign, kmeans_in_one_task
+from quarry.operators.summaries import SummaryModel, distance_limit, nearest, partition_summaries, split_by_cluster_size
 from quarry.session import checkpointed
 
 MEMBER_SCHEMA = "track_id bigint, tier string, cluster_id int"
 DEFAULTS = dict(k=11, alpha=1.96, batch_size=8000, seed=42, over_factor=4, max_small=3, metric="variance")
+ONE_TASK_POINTS = 1 << 16  # more retained points than this, from very large batches, are clustered by all tasks
 
 
 def _model_from_rows(rows, dim: int) -> SummaryModel:
@@ -59,8 +60,7 @@ def _model_from_rows(rows, dim: int) -> SummaryModel:
 
 def collect_summaries(assigned: DataFrame, dim: int, cluster_col: str = "cluster_id") -> SummaryModel:
     """Summaries of ``assigned`` collected to the driver (one row per cluster)."""
-    rows = summarize(assigned, dim, cluster_col).collect()
-    return _model_from_rows([(int(r[0]), float(r[1]), list(r[2]), list(r[3])) for r in rows], dim)
+    return _model_from_rows(partition_summaries(assigned, dim, cluster_col), dim)
 
 
 def add_models(a: SummaryModel, b: SummaryModel, dim: int) -> SummaryModel:
@@ -226,24 +226,27 @@ class BFR:
     def _read_rs(self, state: BFRState) -> DataFrame:
         if state.rs_path is None:
             return self.spark.createDataFrame([], "track_id bigint, features array<double>")
-        return self.spark.read.parquet(state.rs_path)
+        return self.spark.read.schema("track_id bigint, features array<double>").parquet(state.rs_path)
 
     # -- steps ---------------------------------------------------------------
-    def compress(self, rs: DataFrame, next_cs: int) -> tuple[SummaryModel, DataFrame, DataFrame, int]:
+    def compress(self, rs: DataFrame, next_cs: int, labelled: DataFrame | None = None) -> tuple[SummaryModel, DataFrame, DataFrame, int]:
         """k-means with 4k centres on RS: groups of two or more become CS; singletons stay in RS.
 
         Returns new CS summaries, their member rows, the remaining RS and the next free CS id.
+        ``labelled`` is RS with its k-means clusters, if they are known already.
         """
-        k4 = self.p["over_factor"] * self.p["k"]
-        if rs.limit(2).count() < 2:
-            empty = self.spark.createDataFrame([], MEMBER_SCHEMA)
-            return SummaryModel.empty(self.dim), empty, rs, next_cs
-        labelled, _ = kmeans_assign(rs, k4, self.p["seed"], 100, self.dim)
-        sized = split_by_cluster_size(checkpointed(labelled), 1)
-        grouped = sized.where(~F.col("small")).withColumn("cluster_id", F.col("cluster_id") + F.lit(next_cs))
-        model = collect_summaries(grouped, self.dim)
-        members = grouped.select("track_id", F.lit("CS").alias("tier"), "cluster_id")
-        remaining = sized.where(F.col("small")).select("track_id", "features")
+        if labelled is None:
+            if rs.limit(2).count() < 2:
+                empty = self.spark.createDataFrame([], MEMBER_SCHEMA)
+                return SummaryModel.empty(self.dim), empty, rs, next_cs
+            k4 = self.p["over_factor"] * self.p["k"]
+            labelled = checkpointed(kmeans_assign(rs, k4, self.p["seed"], 100, self.dim)[0])
+        sets = collect_summaries(labelled, self.dim)
+        several = sets.n > 1
+        model = SummaryModel(sets.ids[several] + next_cs, sets.n[several], sets.sum[several], sets.sumsq[several])
+        alone = F.col("cluster_id").isin(sets.ids[~several].tolist())
+        members = labelled.where(~alone).select("track_id", F.lit("CS").alias("tier"), (F.col("cluster_id") + F.lit(next_cs)).alias("cluster_id"))
+        remaining = labelled.where(alone).select("track_id", "features")
         top = int(model.ids.max()) + 1 if len(model) else next_cs
         return model, members, remaining, max(top, next_cs)
 
@@ -273,28 +276,34 @@ class BFR:
         self._commit(state)
         return state
 
-    def route(self, batch: DataFrame, ds: SummaryModel, cs: SummaryModel) -> tuple[DataFrame, DataFrame, DataFrame]:
-        """Route a batch against fixed summaries: DS members, CS members and the new RS points."""
+    def _routed(self, batch: DataFrame, ds: SummaryModel, cs: SummaryModel) -> DataFrame:
+        """The batch with ``ds_id``, or else ``cs_id``, of the set that each point joins; both are null in RS."""
         metric = self.p["metric"]
         to_ds = nearest(batch, ds, metric, self.limit).select("track_id", "features", F.col("assigned_id").alias("ds_id"))
-        to_cs = nearest(to_ds.where(F.col("ds_id").isNull()), cs, metric, self.limit).select(
-            "track_id", "features", F.col("assigned_id").alias("cs_id")
-        )
-        ds_pts = to_ds.where(F.col("ds_id").isNotNull()).select("track_id", "features", F.col("ds_id").alias("cluster_id"))
-        cs_pts = to_cs.where(F.col("cs_id").isNotNull()).select("track_id", "features", F.col("cs_id").alias("cluster_id"))
-        rs_pts = to_cs.where(F.col("cs_id").isNull()).select("track_id", "features")
-        return ds_pts, cs_pts, rs_pts
+        left = to_ds.withColumn("left", F.when(F.col("ds_id").isNull(), F.col("features")))
+        return nearest(left, cs, metric, self.limit, "left").select("track_id", "features", "ds_id", F.col("assigned_id").alias("cs_id"))
+
+    def route(self, batch: DataFrame, ds: SummaryModel, cs: SummaryModel) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """Route a batch against fixed summaries: DS members, CS members and the new RS points."""
+        return self._tiers(self._routed(batch, ds, cs))
+
+    def _tiers(self, routed: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+        ds_pts, cs_pts = (routed.where(F.col(c).isNotNull()).select("track_id", "features", F.col(c).alias("cluster_id")) for c in ("ds_id", "cs_id"))
+        return ds_pts, cs_pts, routed.where("ds_id IS NULL AND cs_id IS NULL").select("track_id", "features")
 
     def step(self, state: BFRState, batch: DataFrame, b: int) -> BFRState:
         """Route batch ``b``, absorb, compress RS, merge CS and commit."""
-        batch = batch.persist()
-        ds_pts, cs_pts, rs_new = self.route(batch, state.ds, state.cs)
-        ds_pts, cs_pts = ds_pts.persist(), cs_pts.persist()
+        routed = self._routed(batch, state.ds, state.cs).persist()
+        ds_pts, cs_pts, rs_new = self._tiers(routed)
         ds = add_models(state.ds, collect_summaries(ds_pts, self.dim), self.dim)
-        cs = add_models(state.cs, collect_summaries(cs_pts, self.dim), self.dim)
+        grown = collect_summaries(cs_pts, self.dim)
         rs = self._read_rs(state).unionByName(rs_new)
-        new_cs, new_members, rs_left, next_cs = self.compress(rs, state.next_cs)
-        cs = add_models(cs, new_cs, self.dim)
+        labelled = None
+        if rs.count() <= ONE_TASK_POINTS:
+            k4 = self.p["over_factor"] * self.p["k"]
+            labelled = kmeans_in_one_task(rs, k4, self.p["seed"], 100, self.dim).persist()
+        new_cs, new_members, rs_left, next_cs = self.compress(rs, state.next_cs, labelled)
+        cs = add_models(add_models(state.cs, grown, self.dim), new_cs, self.dim)
         cs, merged = merge_compressed(cs, self.p["alpha"], self.dim)
         members = (
             ds_pts.select("track_id", F.lit("DS").alias("tier"), "cluster_id")
@@ -305,8 +314,9 @@ class BFR:
             b, ds, cs, next_cs, merged, self._write_members(members, b), self._write_rs(rs_left, b), state.batches_path, previous=state.record
         )
         self._commit(new_state)
-        for df in (batch, ds_pts, cs_pts):
-            df.unpersist()
+        for df in (labelled, routed):
+            if df is not None:
+                df.unpersist()
         return new_state
 
     def finalize(self, state: BFRState) -> tuple[DataFrame, SummaryModel]:

@@ -9,14 +9,16 @@ Centres are model-sized (k rows) and live on the driver.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.functions.vectors import dim_aggs
-from quarry.operators.summaries import nearest_centre_struct
+from quarry.operators.summaries import nearest_centre_struct, partition_summaries, vector_matrix
 
 CLOSING_STEPS = 10  # at least so many are open after MLlib's fit and after a new start
 
@@ -27,8 +29,7 @@ def distinct_points(points: DataFrame, vec_col: str = "features") -> int:
 
 
 def _means(labelled: DataFrame, dim: int) -> dict[int, np.ndarray]:
-    rows = labelled.groupBy("cluster_id").agg(dim_aggs("features", dim, F.avg).alias("m")).collect()
-    return {int(r[0]): np.array(r[1], dtype=np.float64) for r in rows}
+    return {i: total / n for i, n, total, _ in partition_summaries(labelled, dim)}
 
 
 def label_nearest(points: DataFrame, centres: np.ndarray, ids: np.ndarray | None = None) -> DataFrame:
@@ -86,3 +87,52 @@ def kmeans_assign(
     if len(centres) == 0:
         return points.withColumn("cluster_id", F.lit(None).cast("int")).limit(0), centres
     return label_nearest(points, centres), centres
+
+
+def _labels(x: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each row's nearest centre, and the squared distance to it less the row's own square."""
+    d = (centres * centres).sum(axis=1) - 2.0 * (x @ centres.T)
+    label = np.argmin(d, axis=1)
+    return label, d[np.arange(len(x)), label]
+
+
+def kmeans_of_matrix(x: np.ndarray, k: int, seed: int = 42, max_iter: int = 100) -> np.ndarray:
+    """Labels ``0..k'-1`` of a seeded k-means over the rows of ``x``, with ``min(k, distinct rows)`` clusters."""
+    rng = np.random.default_rng(seed)
+    x = x - x.mean(axis=0)
+    centres = x[rng.integers(len(x), size=1)]
+    gap = ((x - centres[0]) ** 2).sum(axis=1)
+    while len(centres) < k and gap.any():  # far points are likelier to become the next centre
+        centres = np.vstack([centres, x[rng.choice(len(x), p=gap / gap.sum())]])
+        gap = np.minimum(gap, ((x - centres[-1]) ** 2).sum(axis=1))
+    label, square = np.zeros(len(x), dtype=np.int64), (x * x).sum(axis=1)
+    for _ in range(max_iter):
+        label, near = _labels(x, centres)
+        members = np.equal.outer(np.arange(len(centres)), label).astype(np.float64)
+        n = members.sum(axis=1)
+        new = np.where(n[:, None] > 0, members @ x / np.maximum(n, 1.0)[:, None], centres)
+        if not n.all():  # a centre without points starts anew at the farthest point
+            new[np.argmin(n)] = x[np.argmax(near + square)]
+        if np.array_equal(new, centres):
+            break
+        centres = new
+    return np.unique(label, return_inverse=True)[1]
+
+
+def kmeans_in_one_task(points: DataFrame, k: int, seed: int = 42, max_iter: int = 100, dim: int = 0) -> DataFrame:
+    """``points(track_id, features)`` with the ``cluster_id`` of a k-means that runs within one task.
+
+    Only for sets whose size is bounded whatever the size of the input, such as what one
+    batch leaves over: there, a Spark job per iteration takes far longer than the iteration.
+    """
+
+    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if found := [b for b in batches if b.num_rows]:
+            table = pa.Table.from_batches(found).combine_chunks()
+            x = vector_matrix(table["features"].combine_chunks(), dim)
+            order = np.lexsort((*x.T, table["track_id"].to_numpy()))  # the same labels in whatever order rows arrive
+            labels = np.empty(len(x), dtype=np.int32)
+            labels[order] = kmeans_of_matrix(x[order], k, seed, max_iter)
+            yield from table.append_column("cluster_id", pa.array(labels)).to_batches()
+
+    return points.select("track_id", "features").coalesce(1).mapInArrow(label, "track_id long, features array<double>, cluster_id int")

@@ -12,10 +12,12 @@ Arrow batches of points, so no join and no shuffle of the points is needed.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,6 +37,36 @@ def summarize(assigned: DataFrame, dim: int, cluster_col: str = "cluster_id", ve
     )
 
 
+def vector_matrix(vectors: pa.ListArray, dim: int) -> np.ndarray:
+    """The vectors of an Arrow column that are not null, as the rows of a matrix; null components are NaN."""
+    return vectors.flatten().to_numpy(zero_copy_only=False).reshape(-1, dim)
+
+
+def partition_summaries(assigned: DataFrame, dim: int, cluster_col: str = "cluster_id") -> list[tuple[int, int, np.ndarray, np.ndarray]]:
+    """``(cluster_id, n, sum, sumsq)`` of each cluster in id order, collected to the driver.
+
+    Each partition sends one row per cluster. Unlike :func:`summarize`, the plan does not grow with
+    ``dim``, so passes that are repeated many times over few points start quickly.
+    """
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals: dict[int, np.ndarray] = {}
+        for batch in batches:
+            x = vector_matrix(batch.column(1), dim)
+            ids, at = np.unique(batch.column(0).to_numpy(), return_inverse=True)
+            part = np.zeros((len(ids), 1 + 2 * dim))
+            np.add.at(part, at, np.hstack([np.ones((len(x), 1)), x, x * x]))
+            for i, row in zip(ids.tolist(), part):
+                totals[i] = totals[i] + row if i in totals else row
+        if totals:
+            yield pa.RecordBatch.from_arrays([pa.array(totals, pa.int64()), pa.array([t.tolist() for t in totals.values()])], ["id", "totals"])
+
+    totals: dict[int, np.ndarray] = {}
+    for i, row in assigned.select(cluster_col, "features").mapInArrow(add, "id long, totals array<double>").collect():
+        totals[i] = totals[i] + np.array(row) if i in totals else np.array(row)
+    return [(i, int(t[0]), t[1 : dim + 1], t[dim + 1 :]) for i, t in sorted(totals.items())]
+
+
 def add_summaries(summaries: DataFrame) -> DataFrame:
     """Add the rows of each ``cluster_id``: the summary of their union."""
     first = summaries.select("sum").first()
@@ -197,26 +229,28 @@ def nearest_struct(model: SummaryModel, vec_col: str = "features", metric: str =
 
 
 def nearest_centre_struct(centre: np.ndarray, var: np.ndarray | None, ids: np.ndarray, vec_col: str = "features", metric: str = "euclidean"):
-    """``struct(cluster_id int, distance double)`` of the nearest of fixed centres; ties to the first."""
+    """``struct(cluster_id int, distance double)`` of the nearest of fixed centres; ties to the first.
+
+    Both are null for a null vector.
+    """
     centre = np.asarray(centre, dtype=np.float64)
     var = np.ones_like(centre) if var is None else np.asarray(var, dtype=np.float64)
     ids = np.asarray(ids).astype(np.int32)
     kernel, chunk = _kernel(metric), max(1, _CELLS // max(1, centre.size))
-    x = F.col(vec_col)
-    elements = [x[i] for i in range(centre.shape[1])]
 
-    @F.pandas_udf("cluster_id int, distance double")
-    def best(*cols: pd.Series) -> pd.DataFrame:
-        x = np.column_stack([c.to_numpy(dtype=np.float64) for c in cols])
-        idx, dist = [np.zeros(0, np.int32)], [np.zeros(0)]
+    @F.arrow_udf("cluster_id int, distance double")
+    def best(vectors: pa.Array) -> pa.Array:
+        x, known = vector_matrix(vectors, centre.shape[1]), vectors.is_valid().to_numpy(zero_copy_only=False)
+        near, least = np.zeros(len(x), np.int32), np.zeros(len(x))
         for i in range(0, len(x), chunk):
             d = kernel(x[i : i + chunk], centre, var)
             j = np.argmin(d, axis=1)
-            idx.append(ids[j])
-            dist.append(d[np.arange(len(j)), j])
-        return pd.DataFrame({"cluster_id": np.concatenate(idx), "distance": np.concatenate(dist)})
+            near[i : i + chunk], least[i : i + chunk] = ids[j], d[np.arange(len(j)), j]
+        found, distance = np.zeros(len(known), np.int32), np.full(len(known), np.nan)
+        found[known], distance[known] = near, least
+        return pa.StructArray.from_arrays([pa.array(found, mask=~known), pa.array(distance, from_pandas=True)], ["cluster_id", "distance"])
 
-    return best(*elements)
+    return best(F.col(vec_col))
 
 
 def point_distances(points: DataFrame, model: SummaryModel, metric: str = "variance", id_col: str = "track_id") -> DataFrame:
@@ -227,7 +261,7 @@ def point_distances(points: DataFrame, model: SummaryModel, metric: str = "varia
     return e.select(id_col, F.col("_d.cluster_id").cast("int").alias("cluster_id"), F.col("_d.distance").alias("distance"))
 
 
-def nearest(points: DataFrame, model: SummaryModel, metric: str = "variance", limit: float | None = None) -> DataFrame:
+def nearest(points: DataFrame, model: SummaryModel, metric: str = "variance", limit: float | None = None, vec_col: str = "features") -> DataFrame:
     """Add ``nearest_id`` and ``nearest_distance``; ``assigned_id`` is ``nearest_id`` when
     the distance is strictly below ``limit`` (always when ``limit`` is None), else null.
 
@@ -239,7 +273,7 @@ def nearest(points: DataFrame, model: SummaryModel, metric: str = "variance", li
             .withColumn("nearest_distance", F.lit(None).cast("double"))
             .withColumn("assigned_id", F.lit(None).cast("int"))
         )
-    out = points.withColumn("_best", nearest_struct(model, "features", metric)).withColumn(
+    out = points.withColumn("_best", nearest_struct(model, vec_col, metric)).withColumn(
         "nearest_id", F.col("_best.cluster_id")
     ).withColumn("nearest_distance", F.col("_best.distance"))
     cond = F.lit(True) if limit is None else F.col("nearest_distance") < F.lit(float(limit))

@@ -227,3 +227,32 @@ def test_an_empty_cluster_starts_anew_at_the_farthest_point(spark, monkeypatch):
     pts = spark.createDataFrame([(i, [x]) for i, x in enumerate([0.0, 1.0, 20.0, 21.0, 60.0])], "track_id long, features array<double>")
     labelled, centres = kmeans.kmeans_assign(pts, 3)
     assert sorted(centres[:, 0]) == [0.5, 20.5, 60.0] and labelled.select("cluster_id").distinct().count() == 3
+
+
+def test_a_round_takes_few_jobs(spark):
+    pts, _ = _blobs(spark, 100, 40)
+    bfr = BFR(spark, scratch_path(spark, "test-bfr-jobs"), 4, k=3)
+    state = bfr.initialize(pts.where("track_id % 2 = 0"))
+    context, group = spark.sparkContext, "test-bfr-round"
+    context.setJobGroup(group, "one round")
+    try:
+        bfr.step(state, pts.where("track_id % 2 = 1"), 1)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < len(context.statusTracker().getJobIdsForGroup(group)) <= 15
+
+
+def test_kmeans_in_one_task_gives_each_point_its_nearest_mean(spark):
+    from quarry.operators.kmeans import kmeans_in_one_task
+
+    pts, _ = _blobs(spark, 60, 3)
+    rows = kmeans_in_one_task(pts, 6, dim=4).collect()
+    again = kmeans_in_one_task(pts.orderBy(F.desc("track_id")), 6, dim=4).collect()
+    assert {r["track_id"]: r["cluster_id"] for r in rows} == {r["track_id"]: r["cluster_id"] for r in again}
+    x, label = np.array([r["features"] for r in rows]), np.array([r["cluster_id"] for r in rows])
+    means = np.array([x[label == j].mean(axis=0) for j in range(6)])
+    d = ((x[:, None, :] - means[None]) ** 2).sum(axis=2)
+    assert len(rows) == 183 and np.all(d[np.arange(len(x)), label] <= d.min(axis=1) * (1 + 1e-9) + 1e-9)
+    few = spark.createDataFrame([(1, [1.0]), (2, [1.0]), (3, [2.0])], "track_id long, features array<double>")
+    assert sorted(r["cluster_id"] for r in kmeans_in_one_task(few, 5, dim=1).collect()) in ([0, 0, 1], [0, 1, 1])
+    assert kmeans_in_one_task(few.limit(0), 5, dim=1).count() == 0
