@@ -84,11 +84,12 @@ def centroid_distances(c: np.ndarray, v: np.ndarray, others: np.ndarray, varianc
     return np.sqrt((q * q).sum(axis=1))
 
 
-def merge_compressed(cs: SummaryModel, alpha: float, dim: int) -> tuple[SummaryModel, dict[int, int]]:
+def merge_compressed(cs: SummaryModel, alpha: float, dim: int, changed: set[int] | None = None) -> tuple[SummaryModel, dict[int, int]]:
     """One greedy pass in id order: each present CS absorbs every later present CS closer than ``alpha * d``.
 
     The absorbing summary grows as it goes. Returns the merged summaries and the
-    mapping of every absorbed id to its absorber.
+    mapping of every absorbed id to its absorber. ``changed`` names the CS that are new or have grown since
+    they were last measured (all by default); two others are known to be apart and are not measured again.
     """
     limit, ids = alpha * dim, cs.ids.astype(int)
     n, total, squares = cs.n.astype(float), cs.sum.copy(), cs.sumsq.copy()
@@ -98,7 +99,13 @@ def merge_compressed(cs: SummaryModel, alpha: float, dim: int) -> tuple[SummaryM
         centroid = total[i] / n[i, None]
         return centroid, np.maximum(squares[i] / n[i, None] - centroid * centroid, VARIANCE_FLOOR)
 
-    for i in range(len(ids)):
+    worth = np.full(len(ids), changed is None)
+    if changed:
+        centroids, spreads = moments(np.arange(len(ids)))
+        for j in np.flatnonzero(np.isin(ids, list(changed))):
+            worth[:j] |= centroid_distances(centroids[j], spreads[j], centroids[:j], spreads[:j]) < limit
+            worth[j] = True
+    for i in np.flatnonzero(worth):
         later = i + 1 if present[i] else len(ids)
         while later < len(ids):
             others = later + np.flatnonzero(present[later:])
@@ -304,7 +311,9 @@ class BFR:
             labelled = kmeans_in_one_task(rs, k4, self.p["seed"], 100, self.dim).persist()
         new_cs, new_members, rs_left, next_cs = self.compress(rs, state.next_cs, labelled)
         cs = add_models(add_models(state.cs, grown, self.dim), new_cs, self.dim)
-        cs, merged = merge_compressed(cs, self.p["alpha"], self.dim)
+        # The CS of the seed have not been measured against each other yet.
+        changed = None if state.previous is None else {*grown.ids.tolist(), *new_cs.ids.tolist(), *state.merged.values()}
+        cs, merged = merge_compressed(cs, self.p["alpha"], self.dim, changed)
         members = (
             ds_pts.select("track_id", F.lit("DS").alias("tier"), "cluster_id")
             .unionByName(cs_pts.select("track_id", F.lit("CS").alias("tier"), "cluster_id"))

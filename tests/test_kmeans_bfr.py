@@ -256,3 +256,19 @@ def test_kmeans_in_one_task_gives_each_point_its_nearest_mean(spark):
     few = spark.createDataFrame([(1, [1.0]), (2, [1.0]), (3, [2.0])], "track_id long, features array<double>")
     assert sorted(r["cluster_id"] for r in kmeans_in_one_task(few, 5, dim=1).collect()) in ([0, 0, 1], [0, 1, 1])
     assert kmeans_in_one_task(few.limit(0), 5, dim=1).count() == 0
+
+
+def test_merging_measures_only_changed_sets_anew():
+    from quarry.operators import bfr
+    from quarry.operators.summaries import SummaryModel
+
+    rng = np.random.default_rng(3)
+    n, centre = np.full(60, 4.0), rng.uniform(0, 20, size=(60, 2))
+    first, _ = merge_compressed(SummaryModel(np.arange(60), n, centre * 4, (centre**2 + 1) * 4), 1.0, 2)
+    apart, absorbed = merge_compressed(first, 1.0, 2)
+    while absorbed:
+        apart, absorbed = merge_compressed(apart, 1.0, 2)
+    new = rng.uniform(0, 20, size=(5, 2))
+    sets = bfr.add_models(apart, SummaryModel(np.arange(60, 65), n[:5], new * 4, (new**2 + 1) * 4), 2)
+    (full, mapping), (part, same) = merge_compressed(sets, 1.0, 2), merge_compressed(sets, 1.0, 2, set(range(60, 65)))
+    assert mapping and mapping == same and np.array_equal(full.ids, part.ids) and np.array_equal(full.sum, part.sum)
