@@ -194,8 +194,8 @@ class BFR:
         return f"{self.state_dir}/{kind}/batch={batch}/attempt={uuid.uuid4().hex[:10]}"
 
     def _commit(self, state: BFRState) -> None:
-        rec = self.spark.createDataFrame([(state.to_json(),)], "value string")
-        rec.coalesce(1).write.mode("errorifexists").text(self._attempt("state", state.batch))
+        rec = self.spark.range(0, 1, 1, 1).select(F.lit(state.to_json()).alias("value"))
+        rec.write.mode("errorifexists").text(self._attempt("state", state.batch))
 
     def last_state(self) -> BFRState | None:
         """The most recent committed state, or None for a fresh run."""
