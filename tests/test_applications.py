@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import zlib
 
 import pytest
@@ -38,3 +39,8 @@ def test_holdout_counts_hidden_friends_among_the_recommended(spark, tmp_path):
     assert {r.user_id: (r.hidden_friends, r.hits) for r in got} == expected
     share = spark.read.parquet(out).first()["share_found"]
     assert share == pytest.approx(sum(h for _, h in expected.values()) / len(hidden))
+
+
+def test_baskets_meet_only_rules_whose_antecedent_they_hold(spark, sf0001):
+    plan = baskets.patient_condition_suggestions(spark, sf0001, min_support=25)._jdf.queryExecution().optimizedPlan().toString()
+    assert re.search(r"Join Inner, \(antecedent#\d+ = antecedent#\d+\)", plan)
