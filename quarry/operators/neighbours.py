@@ -11,15 +11,18 @@ from quarry.operators.blocks import close_candidates, search_blocks
 
 
 def _top(n: int):
-    def search(rep, size, vector, other_rep, other_size, other_vector) -> pa.RecordBatch:
+    def search(rep, size, vector, other_rep, other_size, other_vector, bound) -> pa.RecordBatch:
         i, j, squared = close_candidates(vector, other_vector, np.ones((len(rep), len(other_rep))), rep[:, None] != other_rep[None, :], n)
+        near_enough = squared / 2 <= bound[i]
+        i, j, squared = i[near_enough], j[near_enough], squared[near_enough]
         order = np.lexsort((other_rep[j], squared, i))
         i, j, squared = i[order], j[order], squared[order]
         starts = np.searchsorted(i, np.arange(len(rep) + 1))
         kept = np.arange(len(i)) - starts[i] < n
         cuts = pa.array(np.r_[0, np.cumsum(np.minimum(np.diff(starts), n))].astype(np.int32))
         near = pa.StructArray.from_arrays([pa.array(np.sqrt(squared[kept])), pa.array(other_rep[j[kept]])], names=["distance", "neighbour_id"])
-        return pa.RecordBatch.from_arrays([pa.array(rep), pa.array(size), pa.ListArray.from_arrays(cuts, near)], names=["rep", "size", "near"])
+        found = pa.RecordBatch.from_arrays([pa.array(rep), pa.array(size), pa.ListArray.from_arrays(cuts, near)], names=["rep", "size", "near"])
+        return found.filter(pa.array(np.diff(starts) > 0))
 
     return search
 

@@ -53,10 +53,12 @@ def _pair_order(a: np.ndarray, b: np.ndarray) -> np.ndarray:
         return ((mixed ^ mixed >> np.uint64(31)) * np.uint64(0x94D049BB133111EB) >> np.uint64(1)).astype(np.int64)
 
 
-def _nearest(rep, size, centroid, other_rep, other_size, other_centroid) -> pa.RecordBatch:
-    """For each cluster the nearest other one, if there is any."""
+def _nearest(rep, size, centroid, other_rep, other_size, other_centroid, bound) -> pa.RecordBatch:
+    """For each cluster the nearest other one, if there is any that costs no more than ``bound``."""
     weight = size[:, None] * other_size[None, :] / (size[:, None] + other_size[None, :])
     i, j, cost = close_candidates(centroid, other_centroid, weight, rep[:, None] != other_rep[None, :])
+    near_enough = cost <= bound[i]
+    i, j, cost = i[near_enough], j[near_enough], cost[near_enough]
     tie = _pair_order(rep[i], other_rep[j])
     order = np.lexsort((tie, cost, i))
     first = order[np.r_[True, np.diff(i[order]) > 0][: len(order)]]

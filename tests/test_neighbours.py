@@ -1,8 +1,10 @@
 """Nearest points against the distances of all pairs."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from quarry.operators.blocks import _near_together, _visits
 from quarry.operators.neighbours import nearest_points
 
 
@@ -29,3 +31,12 @@ def test_few_points(spark):
     frame = spark.createDataFrame(rows, "track_id long, features array<double>")
     assert sorted(map(tuple, nearest_points(frame, 10).collect())) == [(1, 1, 3, 1.0), (1, 2, 2, 3.0), (2, 1, 3, 2.0), (2, 2, 1, 3.0), (3, 1, 1, 1.0), (3, 2, 2, 2.0)]
     assert nearest_points(frame.limit(1)).count() == 0 and nearest_points(frame.limit(0)).count() == 0
+
+
+def test_a_point_is_sent_once_to_all_parts_that_are_searched_together():
+    centres = np.array([[0.0], [1.0], [50.0], [51.0]])
+    task = _near_together(np.repeat(centres, 2, axis=0), 4)
+    assert [len(set(task[:4])), len(set(task[4:])), len(set(task))] == [1, 1, 2]
+    point = pa.RecordBatch.from_pydict({"rep": [7], "size": [1], "centroid": [[0.0]], "place": [0], "bound": [float("inf")]})
+    (sent,) = _visits([(i, 1.0, 1, 2) for i in range(4)], centres, task)(iter([point]))
+    assert sorted(sent["visits"].to_pylist()) == [[1, 2, 3], [4, 5, 6, 7]]
